@@ -42,11 +42,15 @@ def bag_diff(spark_rows: list[tuple], ref_rows: list[tuple], limit: int = 5):
     return list((a - b).items())[:limit], list((b - a).items())[:limit]
 
 
-def assert_same_bag(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, places: int = 6, ordered=False):
+def assert_same_bag(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, places: int = 6, ordered=False, keys=None):
+    """Equal as bags; with ``ordered``, also equal in order of the ``keys`` columns (all if None)."""
     assert list(spark_pdf.columns) == list(ref_pdf.columns), (list(spark_pdf.columns), list(ref_pdf.columns))
     a, b = rows_of(spark_pdf, places), rows_of(ref_pdf, places)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     only_a, only_b = bag_diff(a, b)
     assert not only_a and not only_b, f"only spark: {only_a}\nonly reference: {only_b}"
     if ordered:
+        if keys:
+            a = rows_of(spark_pdf[keys], places)
+            b = rows_of(ref_pdf[keys], places)
         assert a == b, "same rows, different order"
