@@ -275,3 +275,41 @@ def compare_forms(
 def run_gold_vs_normalized_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     sa, si = silver_tables(spark, tables_dir)
     return compare_forms(sa, si, r.gold_from_silver(sa, si))
+
+
+# Layout, row ids and replication ------------------------------------------------
+
+def run_admissions_relayout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean tables rewritten bucketed and sorted on the join key; the applicant table read back."""
+    import uuid
+
+    from ledgerkit.plans.admissions.loading import relayout
+    from ledgerkit.session import run_dir
+
+    apps, insts = clean_tables(spark, tables_dir)
+    database = f"admissions_{uuid.uuid4().hex[:10]}"
+    app_name, _ = relayout(spark, apps, insts, database, run_dir(spark, "admissions-relayout"))
+    return spark.table(app_name).select(*c.APPLICANT_COLUMNS)
+
+
+def run_version_log_row_ids(spark: SparkSession, tables_dir: str, start: int = 1) -> DataFrame:
+    """Applicant rows in stored order with dense row ids from ``start``."""
+    from ledgerkit.operators.row_ids import assign_row_id
+
+    return assign_row_id(applicants_raw(spark, tables_dir), start)
+
+
+def run_oltp_replicate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy both version logs by high-water mark (twice: the second run copies nothing)."""
+    from ledgerkit.session import run_dir
+    from ledgerkit.sources.tables import AppendTable
+    from ledgerkit.streaming.replicate import replicate_appends
+
+    root = run_dir(spark, "oltp-replica")
+    copies = {}
+    for kind in ("institute", "applicant"):
+        source = read_table(spark, tables_dir, f"{kind}_versions")
+        copies[kind] = AppendTable(spark, f"{root}/{kind}")
+        replicate_appends(source, copies[kind])
+        replicate_appends(source, copies[kind])
+    return copies["applicant"].read()

@@ -65,6 +65,9 @@ SELECT {', '.join('a.applicant_high_school_pct AS applicant_high_school_GPA' if
 FROM ({SILVER_APPLICANTS}) a JOIN ({SILVER_INSTITUTES}) i ON a.institute_id_fk = i.institute_id_sk
 """
 
+# Row ids in stored order (DuckDB preserves the stored order of a scan).
+VERSION_LOG_ROW_IDS = "SELECT *, row_number() OVER () AS row_id FROM applicant_raw"
+
 DUPLICATE_GROUPS_REPORT = f"""
 SELECT {', '.join(APPLICANT_COLUMNS)}, count(*) AS copies FROM applicant_raw
 GROUP BY ALL HAVING count(*) > 1

@@ -81,6 +81,13 @@ FACT_COLUMNS = [part.strip().split(" ")[0] for part in FACT_DDL.split(",")]
 TICKET_KEY = "_ticket_key"
 
 
+def all_strings_schema():
+    """Schema of a landed booking file: the 25 columns, all text."""
+    from ledgerkit.sources.csv import all_strings
+
+    return all_strings(RAW_COLUMNS)
+
+
 def travel_date(raw_col: str = "travel_date") -> Column:
     """The parsed travel date (strict: unparsable text fails the job)."""
     return parse_typed(raw_col, "date")

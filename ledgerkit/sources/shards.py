@@ -26,6 +26,8 @@ def shard_write(df: DataFrame, path: str, key: str, n: int = 20, column: str = S
         .option("header", False)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("compression", "gzip")
         .csv(path)
     )
