@@ -147,3 +147,42 @@ def foreign_key_check(applicants: DataFrame, institutes: DataFrame) -> DataFrame
 def duplicate_groups(df: DataFrame) -> DataFrame:
     """Rows equal in every column that occur more than once, with ``copies``."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
+def rewrite_institutes(institutes: DataFrame, table) -> DataFrame:
+    """Republish ``table`` with one institute per ID (a new version)."""
+    table.publish(dedupe_institutes(institutes))
+    return table.read()
+
+
+def rewrite_without_orphans(applicants: DataFrame, institutes: DataFrame, table) -> DataFrame:
+    """Republish the applicant ``table`` without orphan rows."""
+    table.publish(drop_orphans(applicants, institutes))
+    return table.read()
+
+
+def rewrite_identities(applicants: DataFrame, table) -> DataFrame:
+    """Republish the applicant ``table`` with one row per identity."""
+    table.publish(dedupe_identities(applicants))
+    return table.read()
+
+
+def clean_stored(applicants: DataFrame, institutes: DataFrame, applicant_table, institute_table) -> DataFrame:
+    """Run the three cleaning steps and replace both stored tables together.
+
+    The clean institute table is written first (the orphan test reads it),
+    then the clean applicant table; both are published only after both are
+    built.
+    """
+    inst_version = institute_table.stage(dedupe_institutes(institutes))
+    clean_inst = institute_table.spark.read.parquet(institute_table.path_of(inst_version))
+    try:
+        app_version = applicant_table.stage(dedupe_identities(drop_orphans(applicants, clean_inst)))
+    except Exception:
+        from ledgerkit.sources import fs
+
+        fs.remove_own(institute_table.spark, institute_table.path_of(inst_version))
+        raise
+    institute_table.commit(inst_version)
+    applicant_table.commit(app_version)
+    return applicant_table.read()

@@ -57,20 +57,38 @@ def gold_table(spark, tables_dir) -> DataFrame:
 
 # Cleaning and checks ---------------------------------------------------------
 
+def _stored(spark: SparkSession, label: str):
+    from ledgerkit.session import run_dir
+    from ledgerkit.sources.tables import VersionedTable
+
+    return VersionedTable(spark, f"{run_dir(spark, label)}/table")
+
+
 def run_institute_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return c.dedupe_institutes(institutes_raw(spark, tables_dir))
+    """Rewrite the institute table with one row per ID; the rewritten table."""
+    return c.rewrite_institutes(institutes_raw(spark, tables_dir), _stored(spark, "institute-dedupe"))
 
 
 def run_applicant_orphan_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return c.drop_orphans(applicants_raw(spark, tables_dir), institutes_raw(spark, tables_dir))
+    """Rewrite the applicant table without orphans; the rewritten table."""
+    return c.rewrite_without_orphans(
+        applicants_raw(spark, tables_dir), institutes_raw(spark, tables_dir), _stored(spark, "orphan-delete")
+    )
 
 
 def run_applicant_identity_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return c.dedupe_identities(applicants_raw(spark, tables_dir))
+    """Rewrite the applicant table with one row per identity; the rewritten table."""
+    return c.rewrite_identities(applicants_raw(spark, tables_dir), _stored(spark, "identity-dedupe"))
 
 
 def run_admissions_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_tables(spark, tables_dir)[0]
+    """Clean both tables and replace them together; the clean applicants."""
+    return c.clean_stored(
+        applicants_raw(spark, tables_dir),
+        institutes_raw(spark, tables_dir),
+        _stored(spark, "clean-applicants"),
+        _stored(spark, "clean-institutes"),
+    )
 
 
 def run_duplicate_groups_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,11 +100,31 @@ def run_foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver_tables(spark, tables_dir)[0]
+    """Silver applicants (and institutes) as views over the version logs."""
+    import os
+
+    r.register_silver_views(
+        spark,
+        os.path.join(tables_dir, "applicant_versions.parquet"),
+        os.path.join(tables_dir, "institute_versions.parquet"),
+    )
+    return spark.table("silver_applicant")
 
 
 def run_gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_table(spark, tables_dir)
+    """Build gold from the version logs, publish it z-ordered, and read it back."""
+    import os
+
+    from ledgerkit.session import run_dir
+
+    layer = r.GoldLayer(
+        spark,
+        os.path.join(tables_dir, "applicant_versions.parquet"),
+        os.path.join(tables_dir, "institute_versions.parquet"),
+        f"{run_dir(spark, 'gold')}/gold",
+    )
+    layer.refresh()
+    return layer.read()
 
 
 # Questions, clean form -------------------------------------------------------

@@ -190,8 +190,21 @@ def run_key_uniqueness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_uniqueness(_tables(spark, tables_dir, names), DECLARED_KEYS)
 
 
+def refresh_statistics(spark: SparkSession, name: str, path: str) -> None:
+    """Register ``path`` as an external Parquet table and refresh its column statistics."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+
+
 def run_column_stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.column_stats(read_table(spark, tables_dir, "applicant_raw"))
+    """Refresh the applicant table's stored statistics, then report every column."""
+    import os
+    import uuid
+
+    name = f"applicant_stats_{uuid.uuid4().hex[:8]}"
+    refresh_statistics(spark, name, os.path.join(tables_dir, "applicant_raw.parquet"))
+    return profile.column_stats(spark.table(name))
 
 
 def run_partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +221,12 @@ def run_sort_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_load_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_history(read_table(spark, tables_dir, "run_log"))
+    """Bulk-load history, newest first; the rows are also appended to an audit table."""
+    from ledgerkit.session import run_dir
+
+    report = load_history(read_table(spark, tables_dir, "run_log"))
+    append_audit(report, f"{run_dir(spark, 'load-audit')}/load_history")
+    return report
 
 
 def run_run_history_search(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,16 +59,15 @@ class VersionedTable:
         ]
         return max(used + self._markers() + [0]) + 1
 
-    def publish(
+    def stage(
         self,
         df: DataFrame,
         configure: Callable[[DataFrameWriter], DataFrameWriter] | None = None,
     ) -> int:
-        """Write ``df`` as a new version, then make it current in one step.
+        """Write ``df`` as a new, not yet published version; returns its number.
 
-        ``configure`` may set partitioning, sorting or file sizing on the
-        writer. If the write fails, the folder this call created is removed,
-        the error is raised and the current version is unchanged.
+        If the write fails, the folder this call created is removed and the
+        error is raised.
         """
         version = self._next_version()
         path = self.path_of(version)
@@ -81,8 +80,26 @@ class VersionedTable:
             if fs.exists(self.spark, path):
                 fs.remove_own(self.spark, path)
             raise
+        return version
+
+    def commit(self, version: int) -> None:
+        """Make a staged version current in one step (creating its marker)."""
         fs.touch(self.spark, f"{self.root}/{MARKERS}/{version:06d}")
         self.refresh_view()
+
+    def publish(
+        self,
+        df: DataFrame,
+        configure: Callable[[DataFrameWriter], DataFrameWriter] | None = None,
+    ) -> int:
+        """Write ``df`` as a new version, then make it current in one step.
+
+        ``configure`` may set partitioning, sorting or file sizing on the
+        writer. If the write fails, the error is raised and the current
+        version is unchanged.
+        """
+        version = self.stage(df, configure)
+        self.commit(version)
         return version
 
     def refresh_view(self) -> None:
@@ -91,6 +108,25 @@ class VersionedTable:
             self.read().createOrReplaceTempView(self.name)
 
 
+def publish_together(pairs: list[tuple[VersionedTable, DataFrame]]) -> list[int]:
+    """Build new versions of several tables, then publish them all.
+
+    Every table is staged first; if any build fails, the versions staged by
+    this call are removed and nothing is published.
+    """
+    staged: list[tuple[VersionedTable, int]] = []
+    try:
+        for table, df in pairs:
+            staged.append((table, table.stage(df)))
+    except Exception:
+        for table, version in staged:
+            fs.remove_own(table.spark, table.path_of(version))
+        raise
+    for table, version in staged:
+        table.commit(version)
+    return [v for _, v in staged]
+
+
 class AppendTable:
     """An append-only Parquet table where each append is one atomic commit.
 
