@@ -176,3 +176,19 @@ def unsorted_share(df: DataFrame, sort_key: str) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.count_if("down").alias("unsorted_rows"),
     )
+
+
+def hash_bucket_skew(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Like :func:`bucket_skew` for any key type, bucketing by ``pmod(hash(key), n)``.
+
+    This is how a table distributed on ``key`` over ``n`` slices would spread
+    its rows; NULL keys count in the bucket of the NULL hash.
+    """
+    counts = df.groupBy(F.pmod(F.hash(F.col(key)), F.lit(n)).alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+    buckets = df.sparkSession.range(n).select(F.col("id").cast("int").alias("bucket"))
+    filled = buckets.join(counts, "bucket", "left").select(F.coalesce("rows", F.lit(0)).alias("rows"))
+    return filled.agg(
+        F.lit(n).cast("int").alias("buckets"),
+        F.max("rows").cast("bigint").alias("max_rows"),
+        F.min("rows").cast("bigint").alias("min_rows"),
+    ).withColumn("skew_ratio", F.try_divide(F.col("max_rows").cast("double"), F.col("min_rows").cast("double")))

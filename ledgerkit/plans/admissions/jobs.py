@@ -351,3 +351,26 @@ def run_oltp_replicate(spark: SparkSession, tables_dir: str) -> DataFrame:
         replicate_appends(source, copies[kind])
         replicate_appends(source, copies[kind])
     return copies["applicant"].read()
+
+
+def run_admissions_skew_report(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    """Row skew of each admissions table when distributed on its join key.
+
+    Clean institutes on ``institute_id_sk``, clean applicants on
+    ``institute_id_fk`` and gold on ``institute_id_sk``, each over
+    ``buckets`` slices: 1.0 is perfect balance; a hot institute shows up as
+    a high ratio, which tells whether a key-distributed layout pays off.
+    """
+    from ledgerkit.operators.profile import hash_bucket_skew
+
+    apps, insts = clean_tables(spark, tables_dir)
+    parts = [
+        ("institute", insts, "institute_id_sk"),
+        ("applicant", apps, "institute_id_fk"),
+        ("gold", gold_table(spark, tables_dir), "institute_id_sk"),
+    ]
+    out = None
+    for name, df, key in parts:
+        one = hash_bucket_skew(df, key, buckets).select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "*")
+        out = one if out is None else out.unionByName(one)
+    return out
