@@ -25,22 +25,29 @@ def _as_text(df: DataFrame, name: str) -> Column:
 
 
 def value_pairs(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Unpivot to one ``(column_name, value)`` row per input cell, values as text."""
+    """Unpivot to one ``(pos, value)`` row per input cell, values as text.
+
+    ``pos`` is the column's index in ``columns`` (a small integer hashes and
+    shuffles more cheaply than the column name).
+    """
     columns = list(columns or df.columns)
     cells = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in columns]
+        *[F.struct(F.lit(i).alias("pos"), _as_text(df, c).alias("value")) for i, c in enumerate(columns)]
     )
     return df.select(F.inline(cells))
 
 
 def distinct_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: rows, exact distinct non-NULL values and NULL count."""
-    per_value = value_pairs(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
+    columns = list(columns or df.columns)
+    per_value = value_pairs(df, columns).groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("pos").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count("value").alias("distinct_values"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_values"),
     )
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "pos int, column_name string")
+    return per_column.join(names, "pos", "inner").drop("pos")
 
 
 def cardinality_profile(df: DataFrame, table_name: str) -> DataFrame:

@@ -118,9 +118,13 @@ def dedupe_identities(applicants: DataFrame) -> DataFrame:
 
 
 def clean(applicants: DataFrame, institutes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The three cleaning steps; returns (clean applicants, clean institutes)."""
+    """The three cleaning steps; returns (clean applicants, clean institutes).
+
+    Deduplicating institutes keeps every ID, so the orphan test runs against
+    the loaded institutes' ID set directly, without waiting for the dedupe.
+    """
     inst = dedupe_institutes(institutes)
-    apps = dedupe_identities(drop_orphans(applicants, inst))
+    apps = dedupe_identities(drop_orphans(applicants, institutes))
     return apps, inst
 
 
