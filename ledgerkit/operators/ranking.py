@@ -47,3 +47,16 @@ def order_by_all(df: DataFrame, first: Sequence[Column], exclude: Sequence[str]
     """
     rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in set(exclude)]
     return list(first) + rest
+
+
+def period_change(df: DataFrame, period: str, value: str, prefix: str = "prev") -> DataFrame:
+    """Add the previous *row's* value and the percent change against it.
+
+    Missing periods are not filled: a row compares with the nearest earlier
+    period present. Meant for already-aggregated rows (one per period), so
+    the window holds only as many rows as there are periods.
+    """
+    prev = F.lag(value).over(Window.partitionBy(F.lit(0)).orderBy(period))
+    change = F.try_divide((F.col(value) - F.col(f"{prefix}_{value}")).cast("double"),
+                          F.col(f"{prefix}_{value}").cast("double")) * 100
+    return df.withColumn(f"{prefix}_{value}", prev).withColumn("pct_change", F.round(change, 2))

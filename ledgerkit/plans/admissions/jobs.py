@@ -254,15 +254,13 @@ def _by_value(df: DataFrame) -> DataFrame:
 
 
 def _bag_difference(name: str, normalized: DataFrame, gold: DataFrame) -> DataFrame:
-    a, b = _by_value(normalized), _by_value(gold)
-    only_a = a.exceptAll(b).select(F.lit(1).alias("n"), F.lit(0).alias("g"))
-    only_b = b.exceptAll(a).select(F.lit(0).alias("n"), F.lit(1).alias("g"))
-    seed = a.sparkSession.createDataFrame([(0, 0)], "n int, g int")
-    return (
-        only_a.unionByName(only_b)
-        .unionByName(seed)
-        .agg(F.sum("n").cast("bigint").alias("only_normalized"), F.sum("g").cast("bigint").alias("only_gold"))
-        .select(F.lit(name).alias("query_name"), "only_normalized", "only_gold")
+    from ledgerkit.operators.mutations import compare_results
+
+    diff = compare_results(_by_value(normalized), _by_value(gold))
+    return diff.select(
+        F.lit(name).alias("query_name"),
+        F.col("only_old").alias("only_normalized"),
+        F.col("only_new").alias("only_gold"),
     )
 
 

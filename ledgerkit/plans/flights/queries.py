@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions import band, date_from_key, mean_half_up, pearson, ratio_half_up, year_diff
-from ledgerkit.operators.ranking import top_per_group
+from ledgerkit.operators.ranking import period_change, top_per_group
 
 ROUTE = ["origin_airport", "destination_airport"]
 
@@ -254,13 +254,10 @@ def frequent_flier_growth(fact: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy(F.col("calendar_year").alias("flight_year"))
         .agg(F.count(F.lit(1)).alias("frequent_fliers_cnt"))
     )
-    prev = F.lag("frequent_fliers_cnt").over(Window.partitionBy(F.lit(0)).orderBy("flight_year"))
-    change = F.try_divide(
-        (F.col("frequent_fliers_cnt") - F.col("prev_year_cnt")).cast("double"),
-        F.col("prev_year_cnt").cast("double"),
-    ) * 100
-    return (
-        per_year.withColumn("prev_year_cnt", prev)
-        .withColumn("yoy_percentage_change", F.round(change, 2))
-        .orderBy("flight_year")
-    )
+    changed = period_change(per_year, "flight_year", "frequent_fliers_cnt")
+    return changed.select(
+        "flight_year",
+        "frequent_fliers_cnt",
+        F.col("prev_frequent_fliers_cnt").alias("prev_year_cnt"),
+        F.col("pct_change").alias("yoy_percentage_change"),
+    ).orderBy("flight_year")

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.operators.mutations import delete_where
 from ledgerkit.sources.tables import VersionedTable
 
 ORDERS_DDL = "order_id bigint, customer_id bigint, seller_id bigint, order_date date, payment_method string"
@@ -49,6 +50,10 @@ def is_cold(cutoff: dt.date):
     return F.coalesce(F.col("order_date") < F.lit(cutoff), F.lit(False))
 
 
+def cold_predicate(cutoff: dt.date):
+    return F.col("order_date") < F.lit(cutoff)
+
+
 def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_COLUMN, F.date_format("order_date", "yyyy-MM"))
 
@@ -78,7 +83,7 @@ def tier_by_age(orders: DataFrame, hot: VersionedTable, archive_dir: str, as_of:
     exported = spark.read.parquet(archive_dir).count()
     if exported != before["before_cutoff"]:
         raise RuntimeError(f"archive holds {exported} rows, expected {before['before_cutoff']}; hot table kept")
-    hot.publish(orders.where(~is_cold(cutoff)).select(*ORDER_COLUMNS))
+    hot.publish(delete_where(orders, cold_predicate(cutoff)).select(*ORDER_COLUMNS))
     after = hot.read().agg(
         F.count(F.lit(1)).alias("hot_rows"), F.count_if(F.col("order_date").isNull()).alias("null_date_rows")
     ).first()

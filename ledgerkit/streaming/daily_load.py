@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.operators.mutations import upsert
 from ledgerkit.plans.flights import calendar as cal
 from ledgerkit.plans.flights.clean import FACT_DDL, RAW_COLUMNS, fact_from_landed
 from ledgerkit.sources import fs
@@ -75,8 +76,7 @@ class DailyBookingLoad:
     def upsert(self, raw: DataFrame) -> None:
         """Replace stored tickets with this batch's survivors and publish the new fact."""
         cleaned = fact_from_landed(raw)
-        kept = self.read_fact().join(cleaned.select("ticket_no"), "ticket_no", "left_anti")
-        self.fact.publish(kept.unionByName(cleaned).repartition("ticket_no"))
+        self.fact.publish(upsert(self.read_fact(), cleaned, ["ticket_no"]).repartition("ticket_no"))
 
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
         if self._done(batch_id):

@@ -94,3 +94,47 @@ def test_publish_failure_keeps_current(spark, scratch_dir):
     with pytest.raises(Exception):
         t.publish(bad)
     assert t.read().count() == 3 and t.current_version() == 1
+
+
+def test_mutation_operators(spark):
+    from ledgerkit.operators.mutations import compare_results, delete_where, upsert
+
+    target = spark.createDataFrame([("T1", 1), ("T2", 2)], "k string, v long")
+    batch = spark.createDataFrame([("T1", 9), ("T3", 3)], "k string, v long")
+    assert sorted(upsert(target, batch, ["k"]).collect()) == [("T1", 9), ("T2", 2), ("T3", 3)]
+    assert sorted(upsert(upsert(target, batch, ["k"]), batch, ["k"]).collect()) == [("T1", 9), ("T2", 2), ("T3", 3)]
+    withnull = spark.createDataFrame([(1,), (None,), (5,)], "x long")
+    assert sorted(r["x"] or 0 for r in delete_where(withnull, F.col("x") < 3).collect()) == [0, 5]
+    (d,) = compare_results(target, batch).collect()
+    assert (d["only_old"], d["only_new"]) == (2, 2)
+
+
+def test_period_change_skips_missing_years(spark):
+    from ledgerkit.operators.ranking import period_change
+
+    df = spark.createDataFrame([(2020, 10), (2022, 15)], "year int, n long")
+    rows = period_change(df, "year", "n").orderBy("year").collect()
+    assert rows[0]["prev_n"] is None and rows[0]["pct_change"] is None
+    assert rows[1]["prev_n"] == 10 and rows[1]["pct_change"] == 50.0
+
+
+def test_create_tables_parents_first(spark, scratch_dir):
+    from ledgerkit.sources.catalog import TableSpec, create_tables, preview
+
+    specs = [
+        TableSpec("applicant", "applicant_id_sk bigint, institute_id_fk string", ("institute",)),
+        TableSpec("institute", "institute_id_sk string, institute_name string"),
+    ]
+    names = create_tables(spark, specs, "catalog_test", os.path.join(scratch_dir, "db"), replace=True)
+    assert names == ["catalog_test.institute", "catalog_test.applicant"]
+    assert create_tables(spark, specs, "catalog_test", os.path.join(scratch_dir, "db"), replace=True) == names
+    assert preview(spark.table("catalog_test.applicant"), 3).count() == 0
+
+
+def test_parquet_export_with_manifest(spark, scratch_dir):
+    from ledgerkit.sources.export import parquet_export
+
+    df = spark.range(10).withColumn("m", F.col("id") % 2)
+    entries = parquet_export(df, os.path.join(scratch_dir, "out"), ("m",),
+                             manifest_path=os.path.join(scratch_dir, "manifest")).collect()
+    assert len(entries) >= 2 and all(e["url"].endswith(".parquet") for e in entries)
