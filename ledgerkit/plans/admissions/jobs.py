@@ -253,17 +253,6 @@ def _by_value(df: DataFrame) -> DataFrame:
     )
 
 
-def _bag_difference(name: str, normalized: DataFrame, gold: DataFrame) -> DataFrame:
-    from ledgerkit.operators.mutations import compare_results
-
-    diff = compare_results(_by_value(normalized), _by_value(gold))
-    return diff.select(
-        F.lit(name).alias("query_name"),
-        F.col("only_old").alias("only_normalized"),
-        F.col("only_new").alias("only_gold"),
-    )
-
-
 def compare_forms(
     silver_applicants: DataFrame,
     silver_institutes: DataFrame,
@@ -276,17 +265,20 @@ def compare_forms(
     """Per question: rows only in the normalized answer and only in the gold one."""
     sa, si = silver_applicants, silver_institutes
     pairs = {
-        "admission_roster": (q.admission_roster(sa, si), q.admission_roster_gold(gold)),
+        "admission_roster": (q.admission_roster(sa, si, False), q.admission_roster_gold(gold, False)),
         "applicant_profile": (
             q.applicant_profile(sa, si, applicant_id),
             q.applicant_profile_gold(gold, applicant_id),
         ),
-        "qualified_by_institute": (q.qualified_by_institute(sa, si), q.qualified_by_institute_gold(gold)),
+        "qualified_by_institute": (
+            q.qualified_by_institute(sa, si, False),
+            q.qualified_by_institute_gold(gold, False),
+        ),
         "institute_profile": (
             q.institute_profile(si, institute_id),
             q.institute_profile_gold(gold, institute_id),
         ),
-        "score_shortfall": (q.score_shortfall(sa, si), q.score_shortfall_gold(gold)),
+        "score_shortfall": (q.score_shortfall(sa, si, False), q.score_shortfall_gold(gold, False)),
         "applicant_age": (
             q.applicant_age(sa, applicant_id, as_of),
             q.applicant_age(gold, applicant_id, as_of),
@@ -295,20 +287,30 @@ def compare_forms(
             q.institute_cutoff(si, institute_id),
             q.institute_cutoff_gold(gold, institute_id),
         ),
-        "top_interviewees": (q.top_interviewees(sa, threshold), q.top_interviewees(gold, threshold)),
+        "top_interviewees": (
+            q.top_interviewees(sa, threshold, False),
+            q.top_interviewees(gold, threshold, False),
+        ),
         "most_declining_institutes": (
             q.most_declining_institutes(si),
             q.most_declining_institutes_gold(gold),
         ),
     }
-    parts = [_bag_difference(name, a, b) for name, (a, b) in pairs.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    from ledgerkit.operators.mutations import compare_many
+
+    by_value = {name: (_by_value(a), _by_value(b)) for name, (a, b) in pairs.items()}
+    return compare_many(by_value).select(
+        F.col("name").alias("query_name"),
+        F.col("only_old").alias("only_normalized"),
+        F.col("only_new").alias("only_gold"),
+    )
 
 
 def run_gold_vs_normalized_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bag differences per question between the silver and gold answers.
+
+    All eighteen answers are compared, unsorted, in one aggregation.
+    """
     sa, si = silver_tables(spark, tables_dir)
     return compare_forms(sa, si, r.gold_from_silver(sa, si))
 

@@ -34,19 +34,25 @@ def _asc(names):
 
 # Q1: roster --------------------------------------------------------------
 
-def _roster(joined: DataFrame) -> DataFrame:
-    return joined.select(
-        "applicant_id_sk", "applicant_name", "course_name", "admission_date", "institute_name"
-    ).orderBy(*_asc(ROSTER_ORDER))
+def _sorted(df: DataFrame, ordered: bool, *order) -> DataFrame:
+    return df.orderBy(*order) if ordered else df
 
 
-def admission_roster(applicants: DataFrame, institutes: DataFrame) -> DataFrame:
-    """Admitted applicants with course, admission date and institute name."""
-    return _roster(_join(applicants, institutes))
+def _roster(joined: DataFrame, ordered: bool) -> DataFrame:
+    rows = joined.select("applicant_id_sk", "applicant_name", "course_name", "admission_date", "institute_name")
+    return _sorted(rows, ordered, *_asc(ROSTER_ORDER))
 
 
-def admission_roster_gold(gold: DataFrame) -> DataFrame:
-    return _roster(gold)
+def admission_roster(applicants: DataFrame, institutes: DataFrame, ordered: bool = True) -> DataFrame:
+    """Admitted applicants with course, admission date and institute name.
+
+    ``ordered=False`` skips the final sort (for comparisons as bags).
+    """
+    return _roster(_join(applicants, institutes), ordered)
+
+
+def admission_roster_gold(gold: DataFrame, ordered: bool = True) -> DataFrame:
+    return _roster(gold, ordered)
 
 
 # Q2: applicant profile ---------------------------------------------------
@@ -84,22 +90,19 @@ def applicant_profile_gold(gold: DataFrame, applicant_id: int) -> DataFrame:
 
 # Q3: qualified applicants per institute name ------------------------------
 
-def _qualified(joined: DataFrame) -> DataFrame:
+def _qualified(joined: DataFrame, ordered: bool) -> DataFrame:
     kept = joined.where(F.col("interview_score") > F.col("score_cut_off"))
-    return (
-        kept.groupBy("institute_name")
-        .agg(F.count("applicant_id_sk").alias("students_cnt"))
-        .orderBy(F.col("students_cnt").desc(), F.col("institute_name").asc_nulls_last())
-    )
+    counts = kept.groupBy("institute_name").agg(F.count("applicant_id_sk").alias("students_cnt"))
+    return _sorted(counts, ordered, F.col("students_cnt").desc(), F.col("institute_name").asc_nulls_last())
 
 
-def qualified_by_institute(applicants: DataFrame, institutes: DataFrame) -> DataFrame:
+def qualified_by_institute(applicants: DataFrame, institutes: DataFrame, ordered: bool = True) -> DataFrame:
     """Applicants scoring strictly above their institute's cut-off, per name."""
-    return _qualified(_join(applicants, institutes))
+    return _qualified(_join(applicants, institutes), ordered)
 
 
-def qualified_by_institute_gold(gold: DataFrame) -> DataFrame:
-    return _qualified(gold)
+def qualified_by_institute_gold(gold: DataFrame, ordered: bool = True) -> DataFrame:
+    return _qualified(gold, ordered)
 
 
 # Q4: institute profile ---------------------------------------------------
@@ -115,25 +118,26 @@ def institute_profile_gold(gold: DataFrame, institute_id: str) -> DataFrame:
 
 # Q5: score shortfall -----------------------------------------------------
 
-def _shortfall(joined: DataFrame) -> DataFrame:
+def _shortfall(joined: DataFrame, ordered: bool) -> DataFrame:
     kept = joined.where(F.col("interview_score") < F.col("score_cut_off"))
-    return kept.select(
+    rows = kept.select(
         "applicant_id_sk",
         "applicant_name",
         "institute_name",
         "interview_score",
         "score_cut_off",
         F.round(F.col("score_cut_off") - F.col("interview_score"), 2).alias("pct_short_by"),
-    ).orderBy(*_asc(["institute_name", "applicant_name", "applicant_id_sk"]))
+    )
+    return _sorted(rows, ordered, *_asc(["institute_name", "applicant_name", "applicant_id_sk"]))
 
 
-def score_shortfall(applicants: DataFrame, institutes: DataFrame) -> DataFrame:
+def score_shortfall(applicants: DataFrame, institutes: DataFrame, ordered: bool = True) -> DataFrame:
     """Applicants strictly below their institute's cut-off, shortfall in points."""
-    return _shortfall(_join(applicants, institutes))
+    return _shortfall(_join(applicants, institutes), ordered)
 
 
-def score_shortfall_gold(gold: DataFrame) -> DataFrame:
-    return _shortfall(gold)
+def score_shortfall_gold(gold: DataFrame, ordered: bool = True) -> DataFrame:
+    return _shortfall(gold, ordered)
 
 
 # Q6: applicant age -------------------------------------------------------
@@ -166,12 +170,12 @@ def institute_cutoff_gold(gold: DataFrame, institute_id: str) -> DataFrame:
 
 # Q8: top interviewees ----------------------------------------------------
 
-def top_interviewees(applicants: DataFrame, threshold: float = 90) -> DataFrame:
+def top_interviewees(applicants: DataFrame, threshold: float = 90, ordered: bool = True) -> DataFrame:
     """Applicants with an interview score strictly above ``threshold``, best first."""
-    rows = applicants.where(F.col("interview_score") > threshold)
-    return rows.select("applicant_id_sk", "applicant_name", "applicant_country", "interview_score").orderBy(
-        F.col("interview_score").desc(), *_asc(["applicant_name", "applicant_id_sk"])
+    rows = applicants.where(F.col("interview_score") > threshold).select(
+        "applicant_id_sk", "applicant_name", "applicant_country", "interview_score"
     )
+    return _sorted(rows, ordered, F.col("interview_score").desc(), *_asc(["applicant_name", "applicant_id_sk"]))
 
 
 # Q9: most declining institutes ----------------------------------------------

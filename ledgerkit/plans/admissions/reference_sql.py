@@ -185,3 +185,23 @@ def reference_sql(name: str) -> str:
 
 
 NAMES = [*JOBS] + [f"{q}{suffix}" for q in NORMALIZED for suffix in ("", "_raw", "_gold")]
+
+_SILVER_AS_APPS = ", ".join(
+    "applicant_high_school_pct AS applicant_high_school_GPA" if c == "applicant_high_school_GPA" else c
+    for c in APPLICANT_COLUMNS
+)
+
+# Each question's clean form on the silver tables against its gold form, as bags.
+GOLD_VS_NORMALIZED_COMPARE = (
+    f"WITH insts AS ({SILVER_INSTITUTES}), apps AS (SELECT {_SILVER_AS_APPS} FROM ({SILVER_APPLICANTS})), "
+    f"gold AS ({GOLD})\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{q}' AS query_name,
+  (SELECT count(*) FROM (SELECT * FROM ({NORMALIZED[q]}) EXCEPT ALL SELECT * FROM ({GOLD_QUESTIONS[q]}))) AS only_normalized,
+  (SELECT count(*) FROM (SELECT * FROM ({GOLD_QUESTIONS[q]}) EXCEPT ALL SELECT * FROM ({NORMALIZED[q]}))) AS only_gold"""
+        for q in NORMALIZED
+    )
+)
+
+JOBS["gold_vs_normalized_compare"] = GOLD_VS_NORMALIZED_COMPARE
+NAMES.append("gold_vs_normalized_compare")

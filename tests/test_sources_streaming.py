@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
-import gzip
 import json
 import os
 import time
@@ -15,10 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.row_ids import assign_row_id, number_rows
 from ledgerkit.plans.admissions import loading
-from ledgerkit.plans.admissions.clean import APPLICANT_DDL
 from ledgerkit.plans.admissions.replica import gold_build
 from ledgerkit.plans.flights.clean import RAW_COLUMNS, fact_from_landed
-from ledgerkit.plans.flights import calendar as cal
 from ledgerkit.plans.orders import loading as orders_loading
 from ledgerkit.plans.orders.tiering import ORDERS_DDL
 from ledgerkit.sources import manifest as mf
