@@ -10,17 +10,24 @@ from ledgerkit.functions import shard_id
 SHARD_COLUMN = "orders_group"
 
 
-def shard_write(df: DataFrame, path: str, key: str, n: int = 20, column: str = SHARD_COLUMN) -> None:
+def shard_write(df: DataFrame, path: str, key: str, n: int = 20, column: str = SHARD_COLUMN,
+                files_per_group: int | None = None, max_records_per_file: int = 5_000_000) -> None:
     """Write ``df`` as headerless gzip CSV under ``<path>/<column>=<1..n>``.
 
     The group is ``|key mod n| + 1`` (the remainder keeps the key's sign), so
-    equal keys land in the same group; a NULL key gives a NULL group. Rows are
-    hash-partitioned on the group before writing, so each task writes the
-    files of few groups instead of every task writing every group.
+    equal keys land in the same group; a NULL key gives a NULL group. Each
+    group is spread over ``files_per_group`` tasks (by default the session's
+    shuffle partitions divided by ``n``) using a hash of the whole row, which
+    is deterministic, so a retried task writes the same rows. Gzip files do
+    not split on read, so ``max_records_per_file`` bounds each file.
     """
+    spark = df.sparkSession
+    if files_per_group is None:
+        files_per_group = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // n)
+    salt = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(files_per_group))
     grouped = df.withColumn(column, shard_id(key, n))
     (
-        grouped.repartition(n, F.col(column))
+        grouped.repartition(n * files_per_group, F.col(column), salt)
         .write.mode("errorifexists")
         .partitionBy(column)
         .option("header", False)
@@ -29,6 +36,7 @@ def shard_write(df: DataFrame, path: str, key: str, n: int = 20, column: str = S
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("compression", "gzip")
+        .option("maxRecordsPerFile", max_records_per_file)
         .csv(path)
     )
 
