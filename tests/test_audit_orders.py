@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import duckdb
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +139,26 @@ def test_parquet_export_with_manifest(spark, scratch_dir):
     entries = parquet_export(df, os.path.join(scratch_dir, "out"), ("m",),
                              manifest_path=os.path.join(scratch_dir, "manifest")).collect()
     assert len(entries) >= 2 and all(e["url"].endswith(".parquet") for e in entries)
+
+
+def test_sort_health_brute_force(spark, dataset):
+    folder, _ = dataset
+    rows = {r["table_name"]: r for r in reports.run_sort_health_report(spark, folder).collect()}
+    con = duckdb.connect()
+    for table, key in reports.SORT_KEYS:
+        want = con.execute(
+            f"""SELECT count(*), count(*) FILTER (WHERE k < prev) FROM (
+                  SELECT {key} AS k, lag({key}) OVER (PARTITION BY filename ORDER BY file_row_number) AS prev
+                  FROM read_parquet('{folder}/{table}.parquet', filename = true, file_row_number = true))"""
+        ).fetchone()
+        assert (rows[table]["row_count"], rows[table]["unsorted_rows"]) == want
+
+
+def test_column_stats_counts_match_duckdb(spark, dataset):
+    folder, con = dataset
+    got = {r["column_name"]: r for r in reports.run_column_stats_report(spark, folder).collect()}
+    for name, r in got.items():
+        nulls, distinct = con.execute(
+            f'SELECT count(*) - count("{name}"), count(DISTINCT "{name}") FROM applicant_raw'
+        ).fetchone()
+        assert (r["null_count"], r["distinct_count"]) == (nulls, distinct), name
