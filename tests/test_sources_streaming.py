@@ -247,3 +247,52 @@ def test_jdbc_round_trip_in_batches(spark, scratch_dir):
     back = jdbc_scan(spark, url, "t", "row_id", 4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_replicate_stream_copies_each_row_once(spark, scratch_dir):
+    from ledgerkit.streaming.replicate import replicate_stream
+
+    feed = os.path.join(scratch_dir, "feed")
+    src = spark.createDataFrame([(i, f"v{i}") for i in range(1, 11)], "row_id long, v string")
+    src.where("row_id <= 6").coalesce(1).write.parquet(f"{feed}/a")
+    replica = AppendTable(spark, os.path.join(scratch_dir, "replica"))
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    replicate_stream(spark, f"{feed}/*", src.schema, replica, ckpt)
+    src.where("row_id > 6").coalesce(1).write.parquet(f"{feed}/b")
+    replicate_stream(spark, f"{feed}/*", src.schema, replica, ckpt)
+    replicate_stream(spark, f"{feed}/*", src.schema, replica, ckpt)
+    assert sorted(replica.read().collect()) == sorted(src.collect())
+    assert replica.high_water() == "10"
+
+
+def test_gold_layer_publishes_zordered_versions(spark, scratch_dir):
+    from ledgerkit.plans.admissions.replica import GoldLayer
+
+    folder = tables_dir("sf0.001")
+    layer = GoldLayer(spark, f"{folder}/applicant_versions.parquet", f"{folder}/institute_versions.parquet",
+                      os.path.join(scratch_dir, "gold"))
+    assert layer.refresh() == 1
+    want = sorted(layer.build().collect())
+    assert sorted(layer.read().collect()) == want
+    assert layer.refresh() == 2 and sorted(layer.read().collect()) == want
+    assert spark.table("gold").count() == len(want)
+
+
+def test_daily_load_many_files_per_batch(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    base = time.time() - 10_000
+    rows = [
+        [_booking("T1", "2024-02-01"), _booking("T2", "2024-01-05")],
+        [_booking("T1", "2023-12-01", "F3")],
+        [_booking("T2", "2024-01-06", "F9"), _booking(" T4 ", "2024-01-07")],
+    ]
+    paths = []
+    for i, r in enumerate(rows):
+        p = os.path.join(landing, f"f{i}.csv")
+        _write_booking_file(p, r, base + i * 60)
+        paths.append(p)
+    want = sorted(fact_from_landed(_batch_read(spark, paths)).collect())
+    job = DailyBookingLoad(spark, landing, os.path.join(scratch_dir, "wh"), files_per_batch=10)
+    job.run()
+    assert sorted(job.read_fact().collect()) == want
+    assert job.fact.current_version() == 1
