@@ -110,9 +110,17 @@ def scan_archive(spark: SparkSession, archive_dir: str, from_date: dt.date, to_d
 
 
 def input_bytes(df: DataFrame) -> int:
-    """Total size of the data files a file-based DataFrame reads (a distributed aggregate)."""
-    files = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")).distinct()
-    return int(files.agg(F.coalesce(F.sum("s"), F.lit(0))).first()[0])
+    """Total size of the data files a file-based DataFrame reads.
+
+    For a plain file scan, Spark's plan statistics already hold the summed
+    file sizes from its file listing, so no data is read. Otherwise the
+    sizes are summed from the scan's file metadata.
+    """
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        files = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
+        return int(files.distinct().agg(F.coalesce(F.sum("s"), F.lit(0))).first()[0])
 
 
 def compact(df: DataFrame, target: VersionedTable, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
