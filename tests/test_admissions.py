@@ -78,6 +78,7 @@ def test_orphans_trimmed_key_and_null(spark):
 
 
 def test_identity_dedupe_keeps_people_sharing_an_id(spark):
+    # Made-up people for the test.
     row = {"applicant_id_sk": 7, "applicant_name": "Ana", "interview_score": 80.0}
     apps = _apps(spark, [row] * 5 + [{"applicant_id_sk": 7, "applicant_name": "Bo"}])
     out = c.dedupe_identities(apps)

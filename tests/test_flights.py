@@ -25,7 +25,7 @@ def test_matches_reference(spark, dataset, name):
 
 
 def _raw(spark, rows):
-    """Landed rows given as dicts of raw text; unspecified columns are NULL."""
+    """Made-up landed rows given as dicts of raw text; unspecified columns are NULL."""
     cols = RAW_COLUMNS + ["batch_file", "landed_at"]
     data = []
     for r in rows:

@@ -41,6 +41,7 @@ def _write_booking_file(path, rows, mtime):
 
 
 def _booking(ticket, date, flight="F1", distance="100"):
+    """A made-up booking line for the tests."""
     return {"ticket_no": ticket, "travel_date": date, "flight_id": flight, "distance": distance,
             "departure_time": "10:00:00", "arrival_time": "12:00:00"}
 
@@ -212,6 +213,7 @@ def test_batch_load_all_or_nothing(spark, scratch_dir):
     bad = os.path.join(scratch_dir, "a2.csv")
     inst = os.path.join(scratch_dir, "i.csv")
     open(inst, "w").write("h1,h2,h3,h4,h5,h6,h7,h8,h9,h10,h11\nINS1,N,1,2,3,4,5,6,7,8,9\n")
+    # Made-up applicant and institute lines for the test.
     header = ",".join(f"c{i}" for i in range(14))
     open(good, "w").write(header + "\n7,\"Ana \"\"A\"\"\",F,2000-01-01T00:00:00.000,C,1.5,2,A,25,2020-01-01,90,"
                           "2020-02-01T00:00:00.000,INS1,Course\n")
