@@ -23,6 +23,8 @@ them one at a time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +75,19 @@ class DailyBookingLoad:
         if new_days is not None:
             self.calendar.append(cal.calendar_days(self.spark, new_days))
 
+    def backfill_calendar(self, raw: DataFrame) -> cal.DayRange | None:
+        """Add the days before the calendar's first day down to the earliest travel date in ``raw``.
+
+        Existing days are never rewritten; returns the range added, if any.
+        """
+        current = self.calendar_range()
+        earliest = raw.select(F.min(cal.parsed_travel_date())).first()[0]
+        if current is None or earliest is None or earliest >= current.start:
+            return None
+        days = cal.DayRange(earliest, current.start - dt.timedelta(days=1))
+        self.calendar.append(cal.calendar_days(self.spark, days))
+        return days
+
     def upsert(self, raw: DataFrame) -> None:
         """Replace stored tickets with this batch's survivors and publish the new fact."""
         cleaned = fact_from_landed(raw)

@@ -298,3 +298,9 @@ def test_daily_load_many_files_per_batch(spark, scratch_dir):
     job.run()
     assert sorted(job.read_fact().collect()) == want
     assert job.fact.current_version() == 1
+    before = {r["date_sk"]: r for r in job.read_calendar().collect()}
+    added = job.backfill_calendar(_batch_read(spark, paths))
+    assert added.start == dt.date(2023, 12, 1) and added.end == dt.date(2024, 1, 4)
+    after = {r["date_sk"]: r for r in job.read_calendar().collect()}
+    assert len(after) == len(before) + 35 and all(after[k] == v for k, v in before.items())
+    assert job.backfill_calendar(_batch_read(spark, paths)) is None
