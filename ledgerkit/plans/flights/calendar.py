@@ -60,9 +60,15 @@ def file_bounds(raw: DataFrame) -> DataFrame:
     )
 
 
+def _wall_clock(value: dt.datetime) -> F.Column:
+    """A zone-less timestamp literal with exactly this wall-clock time."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _after(pos_landed, pos_file) -> F.Column:
-    return (F.col("landed_at") > F.lit(pos_landed)) | (
-        (F.col("landed_at") == F.lit(pos_landed)) & (F.col("batch_file") > F.lit(pos_file))
+    landed = _wall_clock(pos_landed)
+    return (F.col("landed_at") > landed) | (
+        (F.col("landed_at") == landed) & (F.col("batch_file") > F.lit(pos_file))
     )
 
 
