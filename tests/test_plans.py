@@ -56,3 +56,13 @@ def test_scans_read_only_needed_columns(spark):
     plan = _plan(admissions.run_top_interviewees_raw(spark, tables_dir("sf0.001")))
     schema = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
     assert schema == "struct<applicant_id_sk:bigint,applicant_name:string,applicant_country:string,interview_score:double>"
+
+
+def test_cli_lists_and_runs_jobs(spark, tmp_path):
+    from ledgerkit import cli
+
+    names = cli.jobs()
+    assert {"route_cost", "admission_roster_raw", "orders_tier_by_age", "table_row_counts"} <= set(names)
+    out = tmp_path / "route_cost"
+    assert cli.main(["run", "route_cost", tables_dir("sf0.001"), str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() > 0
