@@ -92,10 +92,12 @@ def run_admissions_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_duplicate_groups_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicant rows occurring more than once, with their number of copies."""
     return c.duplicate_groups(applicants_raw(spark, tables_dir))
 
 
 def run_foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicant rows whose institute key matches an institute, and orphans."""
     return c.foreign_key_check(applicants_raw(spark, tables_dir), institutes_raw(spark, tables_dir))
 
 
@@ -130,114 +132,141 @@ def run_gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Questions, clean form -------------------------------------------------------
 
 def run_admission_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster of admitted applicants with course, date and institute (clean tables)."""
     return q.admission_roster(*clean_tables(spark, tables_dir))
 
 
 def run_applicant_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of one applicant with institute fee after scholarship (clean tables)."""
     return q.applicant_profile(*clean_tables(spark, tables_dir), APPLICANT_ID)
 
 
 def run_qualified_by_institute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicants beating their institute's cut-off, per institute name (clean tables)."""
     return q.qualified_by_institute(*clean_tables(spark, tables_dir))
 
 
 def run_institute_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All attributes of one institute (clean tables)."""
     return q.institute_profile(clean_tables(spark, tables_dir)[1], INSTITUTE_ID)
 
 
 def run_score_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicants below their institute's cut-off, with the shortfall (clean tables)."""
     return q.score_shortfall(*clean_tables(spark, tables_dir))
 
 
 def run_applicant_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact age, country and qualification score of one applicant (clean tables)."""
     return q.applicant_age(clean_tables(spark, tables_dir)[0], APPLICANT_ID, REPORT_DATE)
 
 
 def run_institute_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, reputation and cut-off of one institute (clean tables)."""
     return q.institute_cutoff(clean_tables(spark, tables_dir)[1], INSTITUTE_ID)
 
 
 def run_top_interviewees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicants with an interview score above the threshold, best first (clean tables)."""
     return q.top_interviewees(clean_tables(spark, tables_dir)[0], THRESHOLD)
 
 
 def run_most_declining_institutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five institutes with the highest share of declined students (clean tables)."""
     return q.most_declining_institutes(clean_tables(spark, tables_dir)[1])
 
 
 # Questions, raw form ---------------------------------------------------------
 
 def run_admission_roster_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster of admitted applicants, every loaded copy (raw load)."""
     return q.admission_roster(*raw_tables(spark, tables_dir))
 
 
 def run_applicant_profile_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of one applicant, every loaded copy (raw load)."""
     return q.applicant_profile(*raw_tables(spark, tables_dir), APPLICANT_ID)
 
 
 def run_qualified_by_institute_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicants beating their institute's cut-off, per name (raw load)."""
     return q.qualified_by_institute(*raw_tables(spark, tables_dir))
 
 
 def run_institute_profile_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All attributes of one institute (raw load, one row per ID)."""
     return q.institute_profile(raw_tables(spark, tables_dir)[1], INSTITUTE_ID)
 
 
 def run_score_shortfall_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicants below their institute's cut-off, every copy (raw load)."""
     return q.score_shortfall(*raw_tables(spark, tables_dir))
 
 
 def run_applicant_age_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact age of one applicant, every loaded copy (raw load)."""
     return q.applicant_age(applicants_raw(spark, tables_dir), APPLICANT_ID, REPORT_DATE)
 
 
 def run_institute_cutoff_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, reputation and cut-off of one institute (raw load)."""
     return q.institute_cutoff(raw_tables(spark, tables_dir)[1], INSTITUTE_ID)
 
 
 def run_top_interviewees_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicants above the interview threshold, every copy (raw load)."""
     return q.top_interviewees(applicants_raw(spark, tables_dir), THRESHOLD)
 
 
 def run_most_declining_institutes_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five institutes with the highest declined share, one per name (raw load)."""
     return q.most_declining_institutes_raw(institutes_raw(spark, tables_dir))
 
 
 # Questions, gold form --------------------------------------------------------
 
 def run_admission_roster_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster of admitted applicants (gold table)."""
     return q.admission_roster_gold(gold_table(spark, tables_dir))
 
 
 def run_applicant_profile_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of one applicant (gold table)."""
     return q.applicant_profile_gold(gold_table(spark, tables_dir), APPLICANT_ID)
 
 
 def run_qualified_by_institute_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicants beating their institute's cut-off, per name (gold table)."""
     return q.qualified_by_institute_gold(gold_table(spark, tables_dir))
 
 
 def run_institute_profile_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All attributes of one institute with applicants (gold table)."""
     return q.institute_profile_gold(gold_table(spark, tables_dir), INSTITUTE_ID)
 
 
 def run_score_shortfall_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicants below their institute's cut-off (gold table)."""
     return q.score_shortfall_gold(gold_table(spark, tables_dir))
 
 
 def run_applicant_age_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact age of one applicant (gold table)."""
     return q.applicant_age(gold_table(spark, tables_dir), APPLICANT_ID, REPORT_DATE)
 
 
 def run_institute_cutoff_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, reputation and cut-off of one institute (gold table)."""
     return q.institute_cutoff_gold(gold_table(spark, tables_dir), INSTITUTE_ID)
 
 
 def run_top_interviewees_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicants above the interview threshold (gold table)."""
     return q.top_interviewees(gold_table(spark, tables_dir), THRESHOLD)
 
 
 def run_most_declining_institutes_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five institutes with the highest declined share among those with applicants (gold table)."""
     return q.most_declining_institutes_gold(gold_table(spark, tables_dir))
 
 

@@ -174,18 +174,22 @@ def _tables(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> dict[
 
 
 def run_table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of every loaded table."""
     return table_counts(_tables(spark, tables_dir, LOADED_TABLES))
 
 
 def run_column_cardinality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct values, NULLs and uniqueness of every column of the load tables."""
     return cardinality(_tables(spark, tables_dir, ["flight_bookings_raw", "institute_raw", "applicant_raw"]))
 
 
 def run_approx_cardinality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct values of every column of the two largest tables."""
     return approx_cardinality(_tables(spark, tables_dir, ["shop_orders", "flight_bookings_raw"]))
 
 
 def run_key_uniqueness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each table's declared key is unique and never NULL."""
     names = [t for t, _ in DECLARED_KEYS]
     return key_uniqueness(_tables(spark, tables_dir, names), DECLARED_KEYS)
 
@@ -208,14 +212,17 @@ def run_column_stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row skew of orders spread over 32 buckets by seller, empty buckets included."""
     return profile.bucket_skew(read_table(spark, tables_dir, "shop_orders"), "seller_id", 32)
 
 
 def run_storage_footprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, stored megabytes, share of storage and rows per megabyte per table."""
     return storage_footprint(_tables(spark, tables_dir, LOADED_TABLES))
 
 
 def run_sort_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of rows stored out of sort-key order, and statistics staleness."""
     names = [t for t, _ in SORT_KEYS]
     return sort_health(_tables(spark, tables_dir, names), SORT_KEYS)
 
@@ -230,6 +237,7 @@ def run_load_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_run_history_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 latest logged statements mentioning COPY, with durations."""
     return run_history(read_table(spark, tables_dir, "run_log"), "copy", [], 20)
 
 

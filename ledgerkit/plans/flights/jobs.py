@@ -60,72 +60,90 @@ def _with_calendar(spark: SparkSession, tables_dir: str):
 
 
 def run_frequent_flier_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent-flier tickets per calendar year, with the change on the previous year present."""
     return q.frequent_flier_growth(*_with_calendar(spark, tables_dir))
 
 
 def run_monthly_fuel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean fuel per calendar year and month, joined through the date dimension."""
     return q.monthly_fuel(*_with_calendar(spark, tables_dir))
 
 
 def run_flight_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct flight durations in minutes from distance and mean speed."""
     return q.flight_duration(fact(spark, tables_dir))
 
 
 def run_busiest_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one route carrying the most tickets."""
     return q.busiest_route(fact(spark, tables_dir))
 
 
 def run_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten airports with the most departures plus arrivals."""
     return q.top_airports(fact(spark, tables_dir))
 
 
 def run_turbulent_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten routes with the highest mean turbulence."""
     return q.turbulent_routes(fact(spark, tables_dir))
 
 
 def run_speed_distance_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per aircraft model with over fifty flights: correlation of speed and distance."""
     return q.speed_distance_corr(fact(spark, tables_dir))
 
 
 def run_fuel_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty aircraft models with the most distance per litre of fuel."""
     return q.fuel_economy(fact(spark, tables_dir))
 
 
 def run_engine_rpm_per_km(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten aircraft models with the lowest engine performance per kilometre."""
     return q.engine_rpm_per_km(fact(spark, tables_dir))
 
 
 def run_fuel_distance_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall correlation of fuel consumed and distance flown."""
     return q.fuel_distance_corr(fact(spark, tables_dir))
 
 
 def run_top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five passenger countries with the most tickets."""
     return q.top_countries(fact(spark, tables_dir))
 
 
 def run_tickets_by_age(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Tickets per passenger age band on the reporting date."""
     return q.tickets_by_age(fact(spark, tables_dir), as_of)
 
 
 def run_class_by_age(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Tickets per passenger age band and travel class."""
     return q.class_by_age(fact(spark, tables_dir), as_of)
 
 
 def run_route_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean ticket cost and tickets sold for every route."""
     return q.route_cost(fact(spark, tables_dir))
 
 
 def run_monthly_fuel_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean fuel per year and month of travel, read off the fact alone."""
     return q.monthly_fuel_direct(fact(spark, tables_dir))
 
 
 def run_roughest_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one route with the highest recorded turbulence."""
     return q.roughest_route(fact(spark, tables_dir))
 
 
 def run_top_destination_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per travel year, the destination with the most landings."""
     return q.top_destination_by_year(fact(spark, tables_dir))
 
 
 def run_top_airport_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, the airport with the most departures plus arrivals."""
     return q.top_airport_by_year(fact(spark, tables_dir))
