@@ -168,6 +168,10 @@ JOBS = {
     "gold_build": GOLD,
     "duplicate_groups_report": DUPLICATE_GROUPS_REPORT,
     "foreign_key_check": FOREIGN_KEY_CHECK,
+    # Re-laid-out tables keep the clean rows; the replica copies every log row once.
+    "admissions_relayout": ADMISSIONS_CLEAN,
+    "version_log_row_ids": VERSION_LOG_ROW_IDS,
+    "oltp_replicate": "SELECT * FROM applicant_versions",
 }
 
 
