@@ -10,6 +10,7 @@ from ledgerkit.plans.admissions import clean as c
 from ledgerkit.plans.admissions import jobs
 from ledgerkit.plans.admissions import reference_sql as ref
 from ledgerkit.plans.admissions import replica as r
+from tests.conftest import tables_dir
 from tests.compare import assert_same_bag
 
 UNORDERED = set(ref.JOBS)
@@ -115,3 +116,22 @@ def test_compare_forms_counts_bags(spark, dataset):
     assert len(out) == 9
     assert out["admission_roster"]["only_normalized"] == 0 and out["admission_roster"]["only_gold"] == 0
     assert all(v["only_normalized"] >= 0 and v["only_gold"] >= 0 for v in out.values())
+
+
+def test_silver_views_reflect_later_appends(spark, scratch_dir):
+    import os
+
+    folder = tables_dir("sf0.001")
+    apps = spark.read.parquet(f"{folder}/applicant_versions.parquet")
+    insts = spark.read.parquet(f"{folder}/institute_versions.parquet")
+    app_log, inst_log = os.path.join(scratch_dir, "app_log"), os.path.join(scratch_dir, "inst_log")
+    mid = apps.agg({"row_id": "median"}).first()[0]
+    apps.where(f"row_id <= {mid}").write.parquet(f"{app_log}/part=1")
+    insts.write.parquet(f"{inst_log}/part=1")
+    r.register_silver_views(spark, app_log, inst_log, ("sv_app", "sv_inst"))
+    first = spark.table("sv_app").count()
+    apps.where(f"row_id > {mid}").write.parquet(f"{app_log}/part=2")
+    after = spark.table("sv_app").count()
+    want = r.silver_applicants(apps).count()
+    assert first < after == want
+    assert spark.table("sv_inst").count() == r.silver_institutes(insts).count()
