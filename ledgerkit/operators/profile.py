@@ -73,21 +73,23 @@ def cardinality_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def approx_profile(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct non-NULL values per column (HyperLogLog++, ``rsd`` error)."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.approx_count_distinct(_as_text(df, c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)]
-    one = df.agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("approx_distinct"))
-            for i, c in enumerate(df.columns)
-        ]
+    """Approximate distinct non-NULL values per column (HyperLogLog++, ``rsd`` error).
+
+    Cells are unpivoted to ``(pos, value)`` and one sketch is kept per column
+    position, so each task holds one small sketch per column and the
+    aggregate stays a single, compact expression however wide the table is.
+    """
+    names = df.sparkSession.createDataFrame(
+        [(i, c) for i, c in enumerate(df.columns)], "pos int, column_name string"
+    )
+    sketches = value_pairs(df).groupBy("pos").agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("value", rsd).alias("approx_distinct")
     )
-    return one.select(F.col("_rows").alias("rows"), F.inline(cells)).select(
+    return names.join(sketches, "pos", "left").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
-        "rows",
-        F.col("approx_distinct").cast("bigint").alias("approx_distinct"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"),
         "pos",
     )
 
