@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.mutations import upsert
 from ledgerkit.plans.flights import calendar as cal
-from ledgerkit.plans.flights.clean import FACT_DDL, RAW_COLUMNS, fact_from_landed
+from ledgerkit.plans.flights.clean import FACT_DDL, RAW_COLUMNS, fact_from_landed, typed_columns
 from ledgerkit.sources import fs
 from ledgerkit.sources.csv import all_strings
 from ledgerkit.sources.tables import AppendTable, VersionedTable
@@ -88,6 +88,16 @@ class DailyBookingLoad:
         self.calendar.append(cal.calendar_days(self.spark, days))
         return days
 
+    def validate(self, raw: DataFrame) -> None:
+        """Type every row of the batch, so any unparsable value stops the load.
+
+        Cleaning types only each ticket's surviving row; this pass makes a bad
+        value anywhere in the file fail the batch before anything is written.
+        Hashing the typed values forces every cast to run.
+        """
+        typed = raw.where(F.col("ticket_no").isNotNull()).select(*typed_columns())
+        typed.agg(F.sum(F.hash(*[F.col(c) for c in typed.columns]))).collect()
+
     def upsert(self, raw: DataFrame) -> None:
         """Replace stored tickets with this batch's survivors and publish the new fact."""
         cleaned = fact_from_landed(raw)
@@ -101,6 +111,7 @@ class DailyBookingLoad:
             if raw.isEmpty():
                 fs.touch(self.spark, f"{self.loads}/{batch_id:09d}")
                 return
+            self.validate(raw)
             self.extend_calendar(raw)
             self.upsert(raw)
             fs.touch(self.spark, f"{self.loads}/{batch_id:09d}")

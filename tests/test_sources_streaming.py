@@ -85,8 +85,10 @@ def test_daily_load_equals_one_pass_and_resumes(spark, scratch_dir):
     days = job.calendar_range()
     assert days.start == dt.date(2024, 1, 5) and days.end == dt.date(2024, 2, 1) + dt.timedelta(days=730)
 
-    # A file with an unparsable number stops the load; the fact keeps the earlier files.
-    _write_booking_file(os.path.join(landing, "d4.csv"), [_booking("T9", "2024-01-01", distance="abc")], base + 300)
+    # A file with an unparsable number stops the load, even in a row that would lose
+    # the dedupe; the fact keeps the earlier files.
+    _write_booking_file(os.path.join(landing, "d4.csv"),
+                        [_booking("T9", "2024-01-02"), _booking("T9", "2024-01-01", distance="abc")], base + 300)
     before = job.fact.current_version()
     with pytest.raises(Exception):
         job.run()
