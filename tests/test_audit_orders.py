@@ -161,3 +161,32 @@ def test_column_stats_counts_match_duckdb(spark, dataset):
             f'SELECT count(*) - count("{name}"), count(DISTINCT "{name}") FROM applicant_raw'
         ).fetchone()
         assert (r["null_count"], r["distinct_count"]) == (nulls, distinct), name
+
+
+def test_zorder_keeps_rows_and_clusters(spark, scratch_dir):
+    from ledgerkit.operators.layout import interleave, quantile_buckets, zordered
+
+    df = spark.range(4000).select(
+        F.format_string("INS%08d", F.col("id") % 97).alias("k1"), (F.col("id") * 7919 % 4000).alias("k2")
+    )
+    laid = zordered(df, ["k1", "k2"], bits=4, parts=8)
+    assert sorted(laid.collect()) == sorted(df.collect())
+    buckets = quantile_buckets(df, ["k1", "k2"], 4).select("_zb0", "_zb1").collect()
+    assert all(0 <= r["_zb0"] <= 16 and 0 <= r["_zb1"] <= 16 for r in buckets)
+    one = spark.createDataFrame([(1, 2)], "a long, b long").select(interleave(["a", "b"], 2).alias("z"))
+    assert one.first()["z"] == 0b1001
+    # Each written file covers a narrow slice of both keys.
+    laid.write.parquet(os.path.join(scratch_dir, "z"))
+    spans = (
+        spark.read.parquet(os.path.join(scratch_dir, "z"))
+        .groupBy(F.input_file_name())
+        .agg((F.max("k2") - F.min("k2")).alias("span"))
+        .collect()
+    )
+    assert len(spans) > 1 and min(r["span"] for r in spans) < 4000
+
+
+def test_hash_bucket_skew_counts_every_row(spark):
+    df = spark.createDataFrame([("a",)] * 6 + [("b",), (None,)], "k string")
+    (r,) = profile.hash_bucket_skew(df, "k", 4).collect()
+    assert r["buckets"] == 4 and r["max_rows"] >= 6 and r["min_rows"] == 0 and r["skew_ratio"] is None
