@@ -140,3 +140,32 @@ def test_identity_dedupe_ignores_copies_and_partitioning(spark, rows, copies, pa
     many = sorted(dedupe_identities(frame(rows * copies).repartition(parts)).collect(), key=key)
     assert once == many
     assert {r["applicant_id_sk"] for r in once} == {r[0] for r in rows}
+
+
+line_lengths = st.lists(st.integers(0, 700), min_size=1, max_size=60)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lengths=line_lengths, budget=st.integers(300, 1500))
+def test_csv_split_laws_hold_for_any_line_lengths(spark, tmp_path_factory, lengths, budget):
+    import os
+
+    from ledgerkit.sources.chunks import split_csv
+
+    root = tmp_path_factory.mktemp("split")
+    src = root / "in.csv"
+    # Made-up lines of varying length, some longer than the budget.
+    lines = [f"{i}," + "x" * n for i, n in enumerate(lengths)]
+    src.write_text("id,text\n" + "".join(line + "\n" for line in lines))
+    out = split_csv(spark, str(src), str(root / "chunks"), budget).collect()
+    assert out[0]["first_line"] == 1 and out[-1]["last_line"] == len(lines)
+    assert sum(r["rows"] for r in out) == len(lines)
+    for a, b in zip(out, out[1:]):
+        assert b["first_line"] == a["last_line"] + 1
+    for r in out:
+        folder = root / "chunks" / f"chunk={r['chunk_no']:06d}"
+        data = b"".join(p.read_bytes() for p in folder.iterdir() if p.suffix == ".txt")
+        got = data.decode().splitlines()
+        assert got[0] == "id,text" and got[1:] == lines[r["first_line"] - 1 : r["last_line"]]
+        assert len(data) <= budget or r["rows"] == 1
+    assert len([d for d in os.listdir(root / "chunks") if d.startswith("chunk=")]) == len(out)
