@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions import trim_spaces
+from ledgerkit.operators.joins import join_dimension
 from ledgerkit.operators.ranking import keep_first
 
 INSTITUTE_COLUMNS = [
@@ -95,11 +96,11 @@ def dedupe_institutes(institutes: DataFrame) -> DataFrame:
 def matches_institute(applicants: DataFrame, institutes: DataFrame) -> DataFrame:
     """Applicants whose trimmed institute key equals some institute ID.
 
-    A semi join against the distinct institute IDs: the ID set is aggregated
-    first, and adaptive execution broadcasts it when its measured size allows.
+    A semi join against the distinct institute IDs, broadcast when their
+    size estimate is within bounds (see :mod:`ledgerkit.operators.joins`).
     """
     ids = institutes.select(F.col("institute_id_sk").alias("_iid")).distinct()
-    return applicants.join(ids, trim_spaces("institute_id_fk") == F.col("_iid"), "left_semi")
+    return join_dimension(applicants, ids, trim_spaces("institute_id_fk") == F.col("_iid"), "left_semi")
 
 
 def drop_orphans(applicants: DataFrame, institutes: DataFrame) -> DataFrame:
@@ -136,9 +137,8 @@ def foreign_key_check(applicants: DataFrame, institutes: DataFrame) -> DataFrame
     matched + orphan = total by construction.
     """
     ids = institutes.select(F.col("institute_id_sk").alias("_iid")).distinct()
-    marked = applicants.select("institute_id_fk").join(
-        ids, trim_spaces("institute_id_fk") == F.col("_iid"), "left"
-    )
+    marked = join_dimension(applicants.select("institute_id_fk"), ids,
+                            trim_spaces("institute_id_fk") == F.col("_iid"), "left")
     matched = F.col("_iid").isNotNull()
     return marked.agg(
         F.count(F.lit(1)).alias("total_rows"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions import exact_age
+from ledgerkit.operators.joins import join_dimension
 from ledgerkit.operators.ranking import keep_first
 from ledgerkit.plans.admissions.clean import INSTITUTE_COLUMNS
 
@@ -25,7 +26,7 @@ def _join(applicants: DataFrame, institutes: DataFrame, how: str = "inner") -> D
     a = applicants
     if "applicant_high_school_pct" in a.columns:
         a = a.withColumnRenamed("applicant_high_school_pct", "applicant_high_school_GPA")
-    return a.join(institutes, a["institute_id_fk"] == institutes["institute_id_sk"], how)
+    return join_dimension(a, institutes, a["institute_id_fk"] == institutes["institute_id_sk"], how)
 
 
 def _asc(names):

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.operators.joins import join_dimension
 from ledgerkit.operators.ranking import latest_version
 from ledgerkit.plans.admissions.clean import INSTITUTE_COLUMNS
 
@@ -64,7 +65,7 @@ def silver_institutes(institute_log: DataFrame) -> DataFrame:
 def gold_from_silver(applicants: DataFrame, institutes: DataFrame) -> DataFrame:
     """Inner join on the exact key: orphans, NULL and padded keys drop out."""
     a = applicants.withColumnRenamed("applicant_high_school_pct", "applicant_high_school_GPA")
-    joined = a.join(institutes, a["institute_id_fk"] == institutes["institute_id_sk"], "inner")
+    joined = join_dimension(a, institutes, a["institute_id_fk"] == institutes["institute_id_sk"], "inner")
     return joined.select(*[F.col(c) for c in GOLD_COLUMNS])
 
 

@@ -66,3 +66,23 @@ def test_cli_lists_and_runs_jobs(spark, tmp_path):
     out = tmp_path / "route_cost"
     assert cli.main(["run", "route_cost", tables_dir("sf0.001"), str(out)]) == 0
     assert spark.read.parquet(str(out)).count() > 0
+
+
+def test_dimension_broadcast_only_within_limit(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerkit.operators.joins import join_dimension
+
+    fact = spark.read.parquet(f"{tables_dir('sf0.001')}/applicant_raw.parquet")
+    dim = spark.read.parquet(f"{tables_dir('sf0.001')}/institute_raw.parquet")
+    on = fact["institute_id_fk"] == dim["institute_id_sk"]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        small = _plan(join_dimension(fact, dim, on))
+        big = _plan(join_dimension(fact, dim, on, limit=1))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "BroadcastHashJoin" in small
+    assert "SortMergeJoin" in big and "BroadcastHashJoin" not in big
