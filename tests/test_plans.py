@@ -69,8 +69,6 @@ def test_cli_lists_and_runs_jobs(spark, tmp_path):
 
 
 def test_dimension_broadcast_only_within_limit(spark):
-    from pyspark.sql import functions as F
-
     from ledgerkit.operators.joins import join_dimension
 
     fact = spark.read.parquet(f"{tables_dir('sf0.001')}/applicant_raw.parquet")
