@@ -143,15 +143,21 @@ def ratio_half_up(num: str, den: str, scale: int = 2, precision: int = 10, lift:
 
     ``num`` and ``den`` are SQL expressions (aggregates allowed) of exact
     numbers with at most ``lift`` decimal places. Both are scaled to whole
-    numbers and divided with integer division, so no intermediate rounding can
-    move a value across a half-way point. NULL when ``den`` is zero or NULL.
+    decimals; the rounded quotient is ``(a - a % b) / b`` with
+    ``a = 2|num|·10^scale + |den|`` and ``b = 2|den|``, a division with no
+    remainder, so no intermediate rounding can move a value across a
+    half-way point, and an out-of-range value raises instead of wrapping.
+    NULL when ``den`` is zero or NULL.
     """
     m = 10**lift
-    n = f"CAST(({num}) * {m} AS DECIMAL(38,0))"
-    d = f"CAST(({den}) * {m} AS DECIMAL(38,0))"
-    q = f"((2 * abs({n}) * {10**scale} + abs({d})) div (2 * abs({d})))"
+    # Widen before scaling, so large integer sums cannot overflow a bigint.
+    n = f"CAST(CAST(({num}) AS DECIMAL(38,{lift})) * {m} AS DECIMAL(38,0))"
+    d = f"CAST(CAST(({den}) AS DECIMAL(38,{lift})) * {m} AS DECIMAL(38,0))"
+    a = f"(2 * abs({n}) * {10**scale} + abs({d}))"
+    b = f"(2 * abs({d}))"
+    q = f"CAST(({a} - {a} % {b}) / {b} AS DECIMAL(38,0))"
     signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
-    scaled = f"(CAST({signed} AS DECIMAL(20,0)) / {10**scale})"
+    scaled = f"({signed} / {10**scale})"
     return F.expr(
         f"CASE WHEN {d} = 0 OR {d} IS NULL THEN NULL "
         f"ELSE CAST({scaled} AS DECIMAL({precision},{scale})) END"

@@ -108,3 +108,20 @@ def test_calendar_only_grows_past_its_end(spark):
     back = cal.backfill_range(raw)
     assert back.start == dt.date(2023, 1, 1) and back.end == days.end
     assert cal.sync_range(raw.limit(0)) is None
+
+
+def test_exact_half_up_rounding(spark):
+    from decimal import Decimal
+
+    from ledgerkit.functions import mean_half_up, ratio_half_up
+
+    big = spark.createDataFrame([(Decimal(2 * 10**18), 3), (Decimal(10**18), 3)], "e decimal(38,0), d long")
+    (row,) = big.agg(ratio_half_up("sum(`e`)", "sum(`d`)", 2, 38).alias("r")).collect()
+    assert row["r"] == Decimal("500000000000000000.00")
+    ints = spark.createDataFrame([(1,), (2,), (2,)], "x int")
+    assert ints.agg(mean_half_up("x").alias("m")).first()["m"] == Decimal("1.67")
+    half = spark.createDataFrame([(Decimal("-1.005"),), (Decimal("1.005"),)], "x decimal(10,3)")
+    signs = half.groupBy(F.col("x") > 0).agg(mean_half_up("x").alias("m")).collect()
+    assert sorted(r["m"] for r in signs) == [Decimal("-1.01"), Decimal("1.01")]
+    empty = spark.createDataFrame([(None,)], "x int")
+    assert empty.agg(mean_half_up("x").alias("m")).first()["m"] is None
