@@ -125,3 +125,17 @@ def test_exact_half_up_rounding(spark):
     assert sorted(r["m"] for r in signs) == [Decimal("-1.01"), Decimal("1.01")]
     empty = spark.createDataFrame([(None,)], "x int")
     assert empty.agg(mean_half_up("x").alias("m")).first()["m"] is None
+
+
+def test_scalar_edge_rows(spark):
+    from ledgerkit.functions import band, exact_age, shard_id, year_diff
+    from ledgerkit.plans.flights.queries import AGE_BOUNDS, AGE_LABELS
+
+    ids = spark.createDataFrame([(-7,), (7,), (None,)], "k long")
+    assert [r[0] for r in ids.select(shard_id("k", 20)).collect()] == ["8", "8", None]
+    ages = spark.createDataFrame([(a,) for a in (23, 24, 38, 39, 55, 56)], "a int")
+    got = [r[0][0] for r in ages.select(band("a", AGE_BOUNDS, AGE_LABELS)).collect()]
+    assert got == ["1", "2", "2", "3", "3", "4"]
+    born = spark.createDataFrame([(dt.date(2000, 12, 31), dt.date(2001, 1, 1))], "b date, o date")
+    (r,) = born.select(year_diff("b", "o").alias("y"), exact_age("b", "o").alias("e")).collect()
+    assert (r["y"], r["e"]) == (1, 0)
