@@ -29,22 +29,27 @@ REPORT_DATE = dt.date(2026, 6, 15)
 
 
 def applicants_raw(spark, tables_dir) -> DataFrame:
+    """The applicant rows as loaded, copies included."""
     return read_table(spark, tables_dir, "applicant_raw")
 
 
 def institutes_raw(spark, tables_dir) -> DataFrame:
+    """The institute rows as loaded, several per ID."""
     return read_table(spark, tables_dir, "institute_raw")
 
 
 def clean_tables(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
+    """(clean applicants, clean institutes) from the loaded tables."""
     return c.clean(applicants_raw(spark, tables_dir), institutes_raw(spark, tables_dir))
 
 
 def raw_tables(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
+    """(loaded applicants, institutes reduced to one row per ID)."""
     return applicants_raw(spark, tables_dir), c.dedupe_institutes(institutes_raw(spark, tables_dir))
 
 
 def silver_tables(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
+    """(silver applicants, silver institutes) from the version logs."""
     return (
         r.silver_applicants(read_table(spark, tables_dir, "applicant_versions")),
         r.silver_institutes(read_table(spark, tables_dir, "institute_versions")),
@@ -52,6 +57,7 @@ def silver_tables(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
 
 
 def gold_table(spark, tables_dir) -> DataFrame:
+    """The gold table built from the version logs."""
     return r.gold_from_silver(*silver_tables(spark, tables_dir))
 
 

@@ -53,6 +53,7 @@ def admission_roster(applicants: DataFrame, institutes: DataFrame, ordered: bool
 
 
 def admission_roster_gold(gold: DataFrame, ordered: bool = True) -> DataFrame:
+    """Roster of admitted applicants from the gold table."""
     return _roster(gold, ordered)
 
 
@@ -86,6 +87,7 @@ def applicant_profile(applicants: DataFrame, institutes: DataFrame, applicant_id
 
 
 def applicant_profile_gold(gold: DataFrame, applicant_id: int) -> DataFrame:
+    """Profile of one applicant from the gold table (orphans have no row)."""
     return _profile(gold.where(F.col("applicant_id_sk") == applicant_id))
 
 
@@ -103,6 +105,7 @@ def qualified_by_institute(applicants: DataFrame, institutes: DataFrame, ordered
 
 
 def qualified_by_institute_gold(gold: DataFrame, ordered: bool = True) -> DataFrame:
+    """Applicants above their institute's cut-off, per name, from the gold table."""
     return _qualified(gold, ordered)
 
 
@@ -114,6 +117,7 @@ def institute_profile(institutes: DataFrame, institute_id: str) -> DataFrame:
 
 
 def institute_profile_gold(gold: DataFrame, institute_id: str) -> DataFrame:
+    """Distinct institute rows for one ID in the gold table."""
     return gold.where(F.col("institute_id_sk") == institute_id).select(*INSTITUTE_COLUMNS).distinct()
 
 
@@ -138,6 +142,7 @@ def score_shortfall(applicants: DataFrame, institutes: DataFrame, ordered: bool
 
 
 def score_shortfall_gold(gold: DataFrame, ordered: bool = True) -> DataFrame:
+    """Applicants below their institute's cut-off, from the gold table."""
     return _shortfall(gold, ordered)
 
 
@@ -166,6 +171,7 @@ def institute_cutoff(institutes: DataFrame, institute_id: str) -> DataFrame:
 
 
 def institute_cutoff_gold(gold: DataFrame, institute_id: str) -> DataFrame:
+    """Distinct name, reputation and cut-off of one institute in the gold table."""
     return gold.where(F.col("institute_id_sk") == institute_id).select(*_CUTOFF).distinct()
 
 

@@ -69,4 +69,5 @@ NAMES = list(REFERENCE)
 
 
 def reference_sql(name: str) -> str:
+    """Complete DuckDB SQL for one audit report, by its name."""
     return REFERENCE[name]

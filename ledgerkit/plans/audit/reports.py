@@ -55,16 +55,19 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def cardinality(tables: dict[str, DataFrame]) -> DataFrame:
+    """Exact column profiles of several tables, in table and column order."""
     parts = [profile.cardinality_profile(df, n) for n, df in tables.items()]
     return _union(parts).orderBy("table_name", "pos").drop("pos")
 
 
 def approx_cardinality(tables: dict[str, DataFrame], rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct counts for every column of several tables."""
     parts = [profile.approx_profile(df, n, rsd) for n, df in tables.items()]
     return _union(parts).orderBy("table_name", "pos").drop("pos")
 
 
 def key_uniqueness(tables: dict[str, DataFrame], keys: Sequence[tuple[str, str]]) -> DataFrame:
+    """One uniqueness check per (table, key column)."""
     return _union([profile.key_check(tables[t], t, k) for t, k in keys])
 
 

@@ -25,10 +25,12 @@ REPORT_DATE = dt.date(2026, 6, 15)
 
 
 def raw_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed booking line with its file and landing time."""
     return read_table(spark, tables_dir, RAW_TABLE)
 
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ticket fact after every landed file."""
     return fact_from_landed(raw_bookings(spark, tables_dir))
 
 

@@ -20,6 +20,7 @@ TIER_DATE = dt.date(2024, 6, 15)
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored orders table."""
     return read_table(spark, tables_dir, "shop_orders")
 
 

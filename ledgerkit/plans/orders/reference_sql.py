@@ -41,4 +41,5 @@ NAMES = list(REFERENCE)
 
 
 def reference_sql(name: str) -> str:
+    """Complete DuckDB SQL for one orders job, by its name."""
     return REFERENCE[name]

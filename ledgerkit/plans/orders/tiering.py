@@ -51,10 +51,12 @@ def is_cold(cutoff: dt.date):
 
 
 def cold_predicate(cutoff: dt.date):
+    """Rows strictly before the cutoff (NULL for a NULL date)."""
     return F.col("order_date") < F.lit(cutoff)
 
 
 def with_month(df: DataFrame) -> DataFrame:
+    """Add the ``yyyy-MM`` order month used to partition the archive."""
     return df.withColumn(MONTH_COLUMN, F.date_format("order_date", "yyyy-MM"))
 
 

@@ -16,6 +16,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -51,6 +52,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:

@@ -26,6 +26,7 @@ MARKERS = "_published"
 
 
 class VersionedTable:
+    """A Parquet table whose states are versions published one at a time."""
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -37,6 +37,7 @@ from ledgerkit.sources.tables import AppendTable, VersionedTable
 
 
 class DailyBookingLoad:
+    """The daily booking load: landing folder in, calendar and ticket fact out."""
     def __init__(self, spark: SparkSession, landing: str, warehouse: str, archive: str | None = None,
                  files_per_batch: int = 1, pattern: str = "*.csv"):
         self.spark = spark

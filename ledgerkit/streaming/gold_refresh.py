@@ -22,6 +22,7 @@ COLUMNS = {"applicant": SILVER_APPLICANT_COLUMNS, "institute": INSTITUTE_COLUMNS
 
 
 class GoldRefresh:
+    """Silver and gold kept current from streamed version-log appends."""
     def __init__(self, spark: SparkSession, warehouse: str):
         self.spark = spark
         self.warehouse = warehouse.rstrip("/")
