@@ -60,7 +60,7 @@ def token_counts(
     id_col: str = "doc_id",
     text_col: str = "text",
     limit: int = 2048,
-    min_share: float = 5e-6,
+    min_share: float = 1e-6,
 ) -> DataFrame:
     """Bytes and tokens of every document, and whether the tokens exceed ``limit``.
 
