@@ -82,7 +82,7 @@ def _band_keys(bits: Column, n: int, max_bits: int) -> Column:
     edges = np.linspace(0, 64, max_bits + equal + 1).astype(int)
     masks = [((1 << int(b - a)) - 1) << int(a) for a, b in zip(edges, edges[1:], strict=False)]
     signed = [m - 2**64 if m >= 2**63 else m for m in (sum(c) for c in combinations(masks, equal))]
-    return F.array(*(F.struct(F.lit(i).alias("set"), bits.bitwiseAND(F.lit(m)).alias("value")) for i, m in enumerate(signed)))
+    return F.array(*(F.xxhash64(F.lit(i), bits.bitwiseAND(F.lit(m))) for i, m in enumerate(signed)))
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -92,11 +92,12 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     key in large numbers gives a spanning tree, which connects the same ones.
     """
     n = prints.count()
-    distances = [F.bit_count(F.col("bits").bitwiseXOR(F.lit(int(r)))).cast("tinyint").alias(f"d{i}") for i, r in enumerate(REFERENCES)]
-    keyed = prints.select("bits", *distances, F.explode(_band_keys(F.col("bits"), n, max_bits)).alias("key"))
+    keyed = prints.select("bits", F.explode(_band_keys(F.col("bits"), n, max_bits)).alias("key"))
     sizes = stored(keyed.groupBy("key").count().where("count > 1"), "band-sizes")
 
-    few = keyed.join(sizes.where(F.col("count") <= SMALL_GROUP).select("key"), "key")
+    # The distance table is filled in after the rows have moved to their keys.
+    distances = [F.bit_count(F.col("bits").bitwiseXOR(F.lit(int(r)))).alias(f"d{i}") for i, r in enumerate(REFERENCES)]
+    few = keyed.join(sizes.where(F.col("count") <= SMALL_GROUP).select("key"), "key").select("key", "bits", *distances)
     a, b = few.alias("a"), few.alias("b")
     close = F.col("a.bits") < F.col("b.bits")
     for i in range(len(REFERENCES)):
@@ -108,8 +109,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     own = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     many = (
-        prints.select("bits", F.explode(_band_keys(F.col("bits"), n, max_bits)).alias("key"))
-        .join(sizes.where(F.col("count") > SMALL_GROUP), "key")
+        keyed.join(sizes.where(F.col("count") > SMALL_GROUP), "key")
         .select("key", "bits", blocks.alias("blocks"))
         .select("key", "bits", own.alias("own"), other)
         .select("key", "bits", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
