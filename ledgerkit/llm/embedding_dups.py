@@ -23,7 +23,7 @@ from ledgerkit.llm.vectors import matrix, usable
 #: Vectors that the centres are fitted on, at most.
 FIT_VECTORS = 8_192
 #: Vectors in a cell to aim for, and centres at most.
-CELL_VECTORS = 1_000
+CELL_VECTORS = 10_000
 MAX_CELLS = 512
 #: Vectors on either side of a comparison.
 BLOCK = 2_048
