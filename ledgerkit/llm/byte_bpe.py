@@ -20,6 +20,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import regex
@@ -35,12 +36,13 @@ PIECES = regex.compile(
 #: Coarser parts that no piece crosses: a word with the space before it, or white space.
 UNITS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: States and remembered words of a worker before it starts afresh.
-MAX_STATES = 60_000
-MAX_UNITS = 200_000
+MAX_STATES = 100_000
+MAX_UNITS = 250_000
 #: Ids decoded at a time.
 DECODE_BLOCK = 8_192
 
 NEVER = 1 << 62
+_BYTES = [bytes((i,)) for i in range(256)]
 State = tuple[tuple[tuple[int, ...], int, bytes], ...]
 
 
@@ -50,7 +52,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
+        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._pairs: dict[tuple[int, int], bool] = {}
         self._restart()
@@ -98,22 +100,23 @@ class Transducer:
 
     def _move(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after ``byte``, and the ids that are final by then."""
-        growing = [
-            (ids, last, longer)
-            for ids, last, token in self._states[number]
-            if (longer := token + bytes((byte,))) in self.prefixes
-        ]
-        for ids, last, token in growing:
-            rank = self.ranks.get(token)
-            if rank is not None and (len(token) == 1 or self._parts(rank)) and (last < 0 or self._neighbours(last, rank)):
-                growing.append(((*ids, rank), rank, b""))
-                break
-        final = os.path.commonprefix([ids for ids, _, _ in growing])
-        state = tuple((ids[len(final) :], last, token) for ids, last, token in growing)
+        byte_, ranks, prefixes = _BYTES[byte], self.ranks, self.prefixes
+        growing, ended = [], None
+        for ids, last, token in self._states[number]:
+            longer = token + byte_
+            if ended is None and (rank := ranks.get(longer)) is not None:
+                if (not token or self._parts(rank)) and (last < 0 or self._neighbours(last, rank)):
+                    ended = ((*ids, rank), rank, b"")
+            if longer in prefixes:
+                growing.append((ids, last, longer))
+        growing.append(ended)
+        # The oldest entry has the fewest ids, so none are final while it has none.
+        final = tuple(os.path.commonprefix([ids for ids, _, _ in growing])) if growing[0][0] else ()
+        state = tuple((ids[len(final) :], last, token) for ids, last, token in growing) if final else tuple(growing)
         if state not in self._numbers:
             self._numbers[state] = len(self._states)
             self._states.append(state)
-        move = self._moves[number, byte] = (self._numbers[state], tuple(final))
+        move = self._moves[number, byte] = (self._numbers[state], final)
         return move
 
     def encode(self, piece: bytes) -> list[int]:
@@ -142,7 +145,8 @@ class Encoder(dict):
         packed = np.array(ids, dtype="<u4").tobytes()
         if len(unit) <= 64:
             if len(self) >= MAX_UNITS:
-                self.clear()
+                for old in list(islice(self, MAX_UNITS // 2)):
+                    del self[old]
             self[unit] = packed
         return packed
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from ledgerkit.session import run_dir
 
+#: Texts that are Python objects at a time; Spark's own batches are larger.
+SLICE = 1_000
+
 
 def ensure_shared_dir(spark: SparkSession) -> None:
     """Give a single-machine session a checkpoint folder when it has none.
@@ -48,9 +51,10 @@ def with_text_columns(df: DataFrame, text_col: str, fields: str, compute: Callab
     kinds = {f.name: to_arrow_type(f.dataType) for f in made}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, SLICE) for whole in batches for i in range(0, max(1, whole.num_rows), SLICE)):
             found = compute(batch.column(text_col).to_pylist())
             arrays = [batch.column(c) for c in others] + [pa.array(found[k], t) for k, t in kinds.items()]
             yield pa.RecordBatch.from_arrays(arrays, names=[*others, *kinds])
+            pa.default_memory_pool().release_unused()
 
     return (df if keep_text else df.select(*others, text_col)).mapInArrow(run, StructType([df.schema[c] for c in others] + made.fields))
