@@ -125,13 +125,16 @@ def institute_profile_gold(gold: DataFrame, institute_id: str) -> DataFrame:
 
 def _shortfall(joined: DataFrame, ordered: bool) -> DataFrame:
     kept = joined.where(F.col("interview_score") < F.col("score_cut_off"))
+    short_by = F.round(F.col("score_cut_off") - F.col("interview_score"), 2)
+    if dict(kept.dtypes)["score_cut_off"].startswith("decimal"):
+        short_by = short_by.cast("decimal(6,2)")
     rows = kept.select(
         "applicant_id_sk",
         "applicant_name",
         "institute_name",
         "interview_score",
         "score_cut_off",
-        F.round(F.col("score_cut_off") - F.col("interview_score"), 2).alias("pct_short_by"),
+        short_by.alias("pct_short_by"),
     )
     return _sorted(rows, ordered, *_asc(["institute_name", "applicant_name", "applicant_id_sk"]))
 

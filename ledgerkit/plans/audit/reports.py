@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions import duration_seconds
 from ledgerkit.operators import profile
+from ledgerkit.operators.joins import estimated_bytes
 from ledgerkit.session import read_table
 
 # Every table a load produces, in load order.
@@ -75,7 +76,8 @@ def storage_footprint(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, stored megabytes, share of all storage and rows per megabyte per table.
 
     Sizes are those of the data files each table reads, from the scan's file
-    metadata; no data column is read.
+    metadata; no data column is read. A table without rows has no such
+    metadata, so its size comes from the file listing.
     """
     parts = []
     for name, df in tables.items():
@@ -85,7 +87,7 @@ def storage_footprint(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(
             per_file.agg(
                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
-                (F.coalesce(F.sum("s"), F.lit(0)) / BYTES_PER_MB).cast("double").alias("size_mb"),
+                (F.coalesce(F.sum("s"), F.lit(estimated_bytes(df) or 0)) / BYTES_PER_MB).cast("double").alias("size_mb"),
             ).select(F.lit(name).alias("table_name"), "row_count", "size_mb")
         )
     # The window spans one row per table.
@@ -232,10 +234,10 @@ def run_sort_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_load_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-load history, newest first; the rows are also appended to an audit table."""
-    from ledgerkit.session import run_dir
+    from ledgerkit.session import shared_dir
 
     report = load_history(read_table(spark, tables_dir, "run_log"))
-    append_audit(report, f"{run_dir(spark, 'load-audit')}/load_history")
+    append_audit(report, f"{shared_dir(spark)}/ledgerkit/load-audit/load_history")
     return report
 
 

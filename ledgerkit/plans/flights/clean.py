@@ -131,8 +131,13 @@ def typed_columns() -> list[Column]:
     ]
 
 
+def _all_parse() -> Column:
+    """True for every row whose fields all have their type; others fail the job, whether or not they are kept."""
+    return F.hash(*typed_columns()).bitwiseAND(F.lit(0)) == 0
+
+
 def _keep_first(raw: DataFrame, order: list[Column]) -> DataFrame:
-    keyed = raw.where(F.col("ticket_no").isNotNull()).withColumn(
+    keyed = raw.where(F.col("ticket_no").isNotNull()).where(_all_parse()).withColumn(
         TICKET_KEY, trim_spaces("ticket_no")
     )
     # row_number() == 1 lets Spark insert a partial per-key limit before the

@@ -8,6 +8,7 @@ files in parallel; store the result clustered by order date.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from ledgerkit.sources.shards import SHARD_COLUMN, shard_counts, shard_write
 from ledgerkit.sources.tables import AppendTable, VersionedTable
 
 SHARDS = 20
+# Quotes enclose a value, and are doubled inside it.
+QUOTING = {"quote": '"', "escape": '"'}
 
 
 def _widen(schema: StructType) -> StructType:
@@ -31,30 +34,28 @@ def _widen(schema: StructType) -> StructType:
     return StructType(out)
 
 
-def infer_schema(spark: SparkSession, path: str | Sequence[str], sample_files: int = 16,
-                 header: bool = False) -> StructType:
+def infer_schema(spark: SparkSession, path: str | Sequence[str], header: bool = False) -> StructType:
     """Column types inferred from raw CSV text, by position.
 
-    Reads at most ``sample_files`` files for inference. Empty fields do not
-    affect a column's type.
+    Every file is read, so a type that changes late still shows. Empty fields
+    do not affect a column's type; without any row there are no columns.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    files = sorted(spark.read.text(paths).inputFiles())[:sample_files]
     inferred = (
         spark.read.option("header", header)
         .option("inferSchema", True)
         .option("preferDate", True)
         .option("dateFormat", "yyyy-MM-dd")
-        .csv(files)
+        .options(**QUOTING)
+        .csv(paths)
         .schema
     )
     return _widen(inferred)
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType, header: bool = False) -> None:
-    """Register an external CSV table over ``path`` with ``schema``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="csv", schema=schema, header=str(header).lower())
+    """Register an external CSV table over ``path`` with ``schema``; the name must be free."""
+    spark.catalog.createTable(name, path=path, source="csv", schema=schema, header=str(header).lower(), **QUOTING)
 
 
 def schema_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -85,15 +86,19 @@ def load_manifest(spark: SparkSession, manifest_path: str, target: AppendTable |
     return target.read()
 
 
-def bulk_load(spark: SparkSession, raw_path: str, work_dir: str, table_name: str = "orders_raw") -> DataFrame:
+def bulk_load(spark: SparkSession, raw_path: str, work_dir: str, table_name: str | None = None) -> DataFrame:
     """Infer, register, shard, list, load and cluster one raw orders export.
 
     Everything the run writes goes under ``work_dir`` (a new folder). The
     loaded table is published partitioned by order month and sorted by order
-    date within each file.
+    date within each file. Without a ``table_name`` the raw table gets one of
+    the run's own. An empty export gives an empty table.
     """
     schema = infer_schema(spark, raw_path)
     named = StructType([StructField(n, f.dataType, True) for n, f in zip(ORDER_COLUMNS, schema.fields)])
+    if not schema.fields:
+        named = StructType.fromDDL(ORDERS_DDL)
+    table_name = table_name or f"orders_raw_{uuid.uuid4().hex[:12]}"
     register_table(spark, table_name, raw_path, named)
     raw = spark.table(table_name)
     shard_dir, manifest_path = f"{work_dir}/shards", f"{work_dir}/manifest"

@@ -82,16 +82,17 @@ def tier_by_age(orders: DataFrame, hot: VersionedTable, archive_dir: str, as_of:
         .partitionBy(MONTH_COLUMN)
         .parquet(archive_dir)
     )
-    exported = spark.read.parquet(archive_dir).count()
+    # With no cold rows the archive has no files to take a schema from.
+    archive = spark.read.schema(f"{ORDERS_DDL}, {MONTH_COLUMN} string").parquet(archive_dir)
+    exported = archive.count()
     if exported != before["before_cutoff"]:
         raise RuntimeError(f"archive holds {exported} rows, expected {before['before_cutoff']}; hot table kept")
     hot.publish(delete_where(orders, cold_predicate(cutoff)).select(*ORDER_COLUMNS))
     after = hot.read().agg(
         F.count(F.lit(1)).alias("hot_rows"), F.count_if(F.col("order_date").isNull()).alias("null_date_rows")
     ).first()
-    archived = spark.read.parquet(archive_dir).count()
     return spark.createDataFrame(
-        [(before["total_rows"], archived, after["hot_rows"], after["null_date_rows"])],
+        [(before["total_rows"], exported, after["hot_rows"], after["null_date_rows"])],
         "total_rows bigint, cold_rows bigint, hot_rows bigint, null_date_rows bigint",
     )
 

@@ -44,8 +44,13 @@ def manifest_build(spark: SparkSession, folder: str, manifest_path: str, suffix:
 
 
 def manifest_entries(spark: SparkSession, manifest_path: str) -> DataFrame:
-    """The (url, mandatory) entries of a manifest written by :func:`manifest_build`."""
-    doc = spark.read.schema("entries array<struct<url: string, mandatory: boolean>>").json(manifest_path)
+    """The (url, mandatory) entries of a manifest, on one line or indented over many.
+
+    Raises ``ValueError`` when the document has no list of entries.
+    """
+    doc = spark.read.schema("entries array<struct<url: string, mandatory: boolean>>").json(manifest_path, multiLine=True)
+    if doc.where(F.col("entries").isNotNull()).isEmpty():
+        raise ValueError(f"no entries in load manifest {manifest_path}")
     return doc.select(F.inline("entries"))
 
 

@@ -12,6 +12,7 @@ the last run. It is a Structured Streaming query over the landing folder:
   cleaned and upserted into the fact: the new fact is written as a new
   version and published in one step, so a failing batch publishes nothing
   and the fact keeps exactly the earlier files;
+* a file counts however late it lands: its age is never a reason to skip it;
 * a batch replayed after a failure is recognised by its batch id and skipped;
 * with an archive folder, Spark moves each file there only after the batch
   that read it has committed; unread files are never touched.
@@ -32,7 +33,7 @@ from ledgerkit.operators.mutations import upsert
 from ledgerkit.plans.flights import calendar as cal
 from ledgerkit.plans.flights.clean import FACT_DDL, RAW_COLUMNS, fact_from_landed, typed_columns
 from ledgerkit.sources import fs
-from ledgerkit.sources.csv import all_strings
+from ledgerkit.sources.csv import ANY_FILE_AGE, all_strings
 from ledgerkit.sources.tables import AppendTable, VersionedTable
 
 
@@ -46,7 +47,7 @@ class DailyBookingLoad:
         self.archive = archive
         self.files_per_batch = files_per_batch
         self.pattern = pattern
-        self.fact = VersionedTable(spark, f"{self.warehouse}/fact", "fact_flight_transactions")
+        self.fact = VersionedTable(spark, f"{self.warehouse}/fact", "ticket_fact")
         self.calendar = AppendTable(spark, f"{self.warehouse}/calendar")
         self.checkpoint = f"{self.warehouse}/_checkpoints/daily_load"
         self.loads = f"{self.warehouse}/_loads"
@@ -129,6 +130,7 @@ class DailyBookingLoad:
             .option("escape", '"')
             .option("mode", "FAILFAST")
             .option("maxFilesPerTrigger", self.files_per_batch)
+            .options(**ANY_FILE_AGE)
         )
         if self.archive:
             reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", self.archive)

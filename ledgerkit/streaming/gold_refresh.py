@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerkit.operators.ranking import keep_first
 from ledgerkit.plans.admissions.clean import INSTITUTE_COLUMNS
 from ledgerkit.plans.admissions.replica import SILVER_APPLICANT_COLUMNS, gold_from_silver
+from ledgerkit.sources.csv import ANY_FILE_AGE
 from ledgerkit.sources.tables import VersionedTable
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ class GoldRefresh:
 
     def run(self, kind: str, feed_dir: str, schema, files_per_batch: int | None = None) -> None:
         """Process every log file appended to ``feed_dir`` since the last run."""
-        reader = self.spark.readStream.schema(schema)
+        reader = self.spark.readStream.schema(schema).options(**ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         query = (

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.sources.csv import ANY_FILE_AGE
 from ledgerkit.sources.tables import AppendTable
 
 
@@ -35,7 +36,7 @@ def replicate_appends(source: DataFrame, replica: AppendTable, seq: str = "row_i
 def replicate_stream(spark: SparkSession, feed_dir: str, schema, replica: AppendTable, checkpoint: str,
                      seq: str = "row_id") -> None:
     """Replicate a folder of appended log files as a stream (each batch filtered by high-water)."""
-    stream = spark.readStream.schema(schema).parquet(feed_dir)
+    stream = spark.readStream.schema(schema).options(**ANY_FILE_AGE).parquet(feed_dir)
     query = (
         stream.writeStream.foreachBatch(lambda df, _id: replicate_appends(df, replica, seq))
         .option("checkpointLocation", checkpoint)
