@@ -58,7 +58,8 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     A breadth-first search gives each fingerprint at most one link to an
     earlier one, so a dense group yields a tree instead of all its pairs.
     """
-    table = np.bitwise_count(prints[:, None] ^ REFERENCES[None, :]).astype(np.int8)
+    prints = prints.view(np.uint64)  # of signed numbers, numpy counts the bits of the absolute value
+    table = np.bitwise_count(prints[:, None] ^ REFERENCES.view(np.uint64)[None, :]).astype(np.int8)
     left, links = np.arange(len(prints)), []
     while len(left):
         queue, left = [left[0]], left[1:]

@@ -75,20 +75,23 @@ def token_counts(
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def corpus_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def counts() -> pd.DataFrame:
+            return pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": pd.Series(list(seen.values()), dtype="int64")})
+
         seen: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
                 seen.update(words(text))
                 if len(seen) > MAX_COUNTED:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+                    yield counts()
                     seen.clear()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+        yield counts()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(definition)
         for batch in batches:
             found = tokenizer.encode_batch_fast(list(batch["word"]), add_special_tokens=False)
-            yield batch.assign(pieces=[len(e) for e in found])
+            yield batch.assign(word=batch["word"].astype(object), pieces=[len(e) for e in found])
 
     vocabulary = stored(
         docs.where("text is not null")
