@@ -61,6 +61,14 @@ def marks_of(text: str) -> set[str]:
     return set().union(*map(marks, set(lower.split())), (p for p in PATTERNS if re.search(p, lower)))
 
 
+def telling_marks(texts: pd.Series, toxic: np.ndarray) -> set[str]:
+    """Marks that may come to tell toxic texts apart, counted one text at a time; the many others needn't be kept."""
+    yes = Counter(m for t in texts[toxic] for m in marks_of(t))
+    yes = {m: n for m, n in yes.items() if n >= MIN_TOXIC_TEXTS}
+    no = Counter(m for t in texts[~toxic] for m in marks_of(t) if m in yes)
+    return {m for m, n in yes.items() if n / (n + no[m]) >= MIN_PRECISION / 2}
+
+
 def learned_marks(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
     """Marks that are common in toxic texts and rare elsewhere, most telling first."""
     yes = Counter(m for t, y in zip(texts, toxic, strict=True) if y for m in t)
@@ -120,7 +128,9 @@ def fit(sample: pd.DataFrame) -> dict[str, float]:
     """
     if not len(sample):
         return {"": -3.0}
-    texts, labels = [marks_of(t) for t in sample["text"]], sample["label"].to_numpy() == 1
+    labels = sample["label"].to_numpy() == 1
+    useful = telling_marks(sample["text"], labels) | {"=" + w for w in LEXICON} | set(PATTERNS)
+    texts = [marks_of(t) & useful for t in sample["text"]]
     learned = learned_marks(texts, labels)
     voters = sorted({*learned, *("=" + w for w in LEXICON), *PATTERNS})
     labels = posterior_labels(table(texts, voters), np.where(labels, 0.95, 0.05))
