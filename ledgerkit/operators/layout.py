@@ -6,8 +6,8 @@
 * z-ordered: rows clustered on several keys with equal weight, so a filter
   on any one of them skips files.
 
-Z-ordering maps each key to an approximate quantile bucket (``bits`` bits;
-see :func:`quantile_buckets`) and interleaves the bucket bits. A range
+Z-ordering maps each key to one of ``2 ** bits`` ranges of its values (see
+:func:`bucket_bounds`) and interleaves the bucket bits. A range
 partition on the interleaved value then gives each file a compact box in
 every key's value space.
 """
@@ -20,6 +20,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
+#: Size that data files should have.
+FILE_BYTES = 128 * 1024 * 1024
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Bytes of the data that ``df`` is made from, by Spark's own statistics.
+
+    For files these come from their listing, so no data is read. Inputs whose
+    size Spark does not know count as nothing.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    return sum(size for size in sizes if size < 1 << 62)
+
+
+def file_count(df: DataFrame, file_bytes: int = FILE_BYTES) -> int:
+    """How many files of about ``file_bytes`` the input of ``df`` fills."""
+    return max(1, -(-input_bytes(df) // file_bytes))
+
 
 def even(df: DataFrame, parts: int, sort: Sequence[str] = ()) -> DataFrame:
     """Round-robin rows over ``parts`` tasks, sorted within each by ``sort``."""
@@ -34,49 +53,39 @@ def range_sorted(df: DataFrame, keys: Sequence[str], parts: int | None = None) -
     return out.sortWithinPartitions(*cols)
 
 
-def _common_prefix(a: str, b: str) -> int:
-    n = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        n += 1
-    return n
+def bucket_bounds(df: DataFrame, key: str, buckets: int, rel_err: float = 0.001) -> list:
+    """Values that cut ``key`` into at most ``buckets`` ranges.
 
+    Numbers, dates and times are cut into ranges of about as many rows each,
+    text into ranges of about as many distinct values each, compared whole, so
+    a value in an unusual form takes no bucket from the others.
+    """
+    if isinstance(df.schema[key].dataType, StringType):
+        ranges = df.select(key).where(F.col(key).isNotNull()).distinct().repartitionByRange(buckets, key)
+        starts = ranges.groupBy(F.spark_partition_id().alias("range")).agg(F.min(key).alias("start")).collect()
+        return sorted(r["start"] for r in starts)[1:]
+    number = df.select(_number(df, key).alias(key))
+    return sorted(set(number.approxQuantile(key, [i / buckets for i in range(1, buckets)], rel_err)))
 
-def ordinal(df: DataFrame, key: str) -> Column:
-    """An order-preserving number for ``key`` (ties allowed), for bucketing.
 
-    Numbers, dates and timestamps map directly. Text maps to the first seven
-    bytes after the prefix every value shares, read as one big-endian
-    number, so keys like 'INS00001005' still spread out.
-    """
-    dtype = df.schema[key].dataType
-    c = F.col(key)
-    if isinstance(dtype, StringType):
-        lo, hi = df.agg(F.min(key), F.max(key)).first()
-        skip = _common_prefix(lo, hi) if lo is not None else 0
-        digits = F.rpad(F.substring(F.hex(F.substring(c, skip + 1, 7)), 1, 14), 14, "0")
-        return F.conv(digits, 16, 10).cast("double")
+def _number(df: DataFrame, key: str) -> Column:
+    """``key`` itself for text, else a number in the same order."""
+    dtype, c = df.schema[key].dataType, F.col(key)
     if isinstance(dtype, DateType):
         return F.unix_date(c).cast("double")
     if isinstance(dtype, (TimestampType, TimestampNTZType)):
         return F.unix_micros(c.cast("timestamp")).cast("double")
-    return c.cast("double")
-
+    return c if isinstance(dtype, StringType) else c.cast("double")
 
-def quantile_buckets(df: DataFrame, keys: Sequence[str], bits: int, rel_err: float = 0.001) -> DataFrame:
-    """``df`` plus ``_zb<i>`` = approximate quantile bucket of each key (one pass for all keys)."""
-    from pyspark.ml.feature import Bucketizer
 
-    ords = [f"_zo{i}" for i in range(len(keys))]
-    out = df.select("*", *[ordinal(df, k).alias(o) for k, o in zip(keys, ords)])
-    probs = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = out.approxQuantile(ords, probs, rel_err)
-    for i, (o, b) in enumerate(zip(ords, bounds)):
-        splits = [float("-inf")] + sorted(set(x for x in b if x is not None)) + [float("inf")]
-        out = Bucketizer(splits=splits, inputCol=o, outputCol=f"_zb{i}", handleInvalid="keep").transform(out)
-        out = out.withColumn(f"_zb{i}", F.col(f"_zb{i}").cast("long"))
-    return out
+def bucket_of(value: Column, bounds: list, below: int = 0) -> Column:
+    """How many of the sorted ``bounds`` are at or below ``value``, by binary search; all of them for NULL."""
+    if not bounds:
+        return F.lit(below).cast("long")
+    mid = len(bounds) // 2
+    return F.when(value < F.lit(bounds[mid]), bucket_of(value, bounds[:mid], below)).otherwise(
+        bucket_of(value, bounds[mid + 1 :], below + mid + 1)
+    )
 
 
 def interleave(cols: Sequence[str], bits: int) -> Column:
@@ -92,10 +101,10 @@ def interleave(cols: Sequence[str], bits: int) -> Column:
 
 def zordered(df: DataFrame, keys: Sequence[str], bits: int = 8, parts: int | None = None) -> DataFrame:
     """Rows clustered on ``keys`` with equal weight, ready to write."""
-    if len(keys) * (bits + 1) > 62:
+    if len(keys) * bits > 62:
         raise ValueError("too many bits for a 64-bit Morton code")
     cols = df.columns
-    out = quantile_buckets(df, keys, bits)
-    out = out.withColumn("_z", interleave([f"_zb{i}" for i in range(len(keys))], bits + 1))
+    buckets = {f"_zb{i}": bucket_of(_number(df, k), bucket_bounds(df, k, 1 << bits)) for i, k in enumerate(keys)}
+    out = df.withColumns(buckets).withColumn("_z", interleave(list(buckets), bits))
     out = out.repartitionByRange(parts, "_z") if parts else out.repartitionByRange("_z")
     return out.sortWithinPartitions("_z", *keys).select(*cols)

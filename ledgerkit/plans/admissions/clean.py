@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions import trim_spaces
 from ledgerkit.operators.joins import join_dimension
+from ledgerkit.operators.layout import range_sorted
 from ledgerkit.operators.ranking import keep_first
 
 INSTITUTE_COLUMNS = [
@@ -171,17 +172,24 @@ def rewrite_identities(applicants: DataFrame, table) -> DataFrame:
     return table.read()
 
 
-def clean_stored(applicants: DataFrame, institutes: DataFrame, applicant_table, institute_table) -> DataFrame:
+def clean_stored(
+    applicants: DataFrame, institutes: DataFrame, applicant_table, institute_table, by_id: bool = False
+) -> DataFrame:
     """Run the three cleaning steps and replace both stored tables together.
 
     The clean institute table is written first (the orphan test reads it),
     then the clean applicant table; both are published only after both are
-    built.
+    built. ``by_id`` stores each in order of its ID.
     """
-    inst_version = institute_table.stage(dedupe_institutes(institutes))
+
+    def laid_out(df: DataFrame, key: str) -> DataFrame:
+        return range_sorted(df, [key]) if by_id else df
+
+    inst_version = institute_table.stage(laid_out(dedupe_institutes(institutes), "institute_id_sk"))
     clean_inst = institute_table.spark.read.parquet(institute_table.path_of(inst_version))
     try:
-        app_version = applicant_table.stage(dedupe_identities(drop_orphans(applicants, clean_inst)))
+        clean_apps = dedupe_identities(drop_orphans(applicants, clean_inst))
+        app_version = applicant_table.stage(laid_out(clean_apps, "applicant_id_sk"))
     except Exception:
         from ledgerkit.sources import fs
 

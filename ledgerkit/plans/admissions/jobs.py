@@ -2,14 +2,17 @@
 
 Three forms of every question:
 
-* clean - over the cleaned tables (:func:`clean.clean`);
+* clean - over the stored clean tables (:func:`clean.clean_stored`);
 * raw   - over the applicants as loaded, copies kept, with one institute per ID;
-* gold  - over the gold table built from the replicated version logs.
+* gold  - over the stored gold table built from the replicated version logs.
+
+The first job that needs the clean, silver or gold tables stores them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,11 @@ from pyspark.sql.types import NumericType
 from ledgerkit.plans.admissions import clean as c
 from ledgerkit.plans.admissions import questions as q
 from ledgerkit.plans.admissions import replica as r
-from ledgerkit.session import read_table
+from ledgerkit.session import read_table, run_dir
+from ledgerkit.sources.derived import derived
+from ledgerkit.sources.tables import VersionedTable, publish_together
+
+VERSION_LOGS = ["applicant_versions", "institute_versions"]
 
 # Lookup parameters of the single-entity questions and the reporting date of
 # the age question; pinned so reruns are reproducible.
@@ -39,8 +46,19 @@ def institutes_raw(spark, tables_dir) -> DataFrame:
 
 
 def clean_tables(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
-    """(clean applicants, clean institutes) from the loaded tables."""
-    return c.clean(applicants_raw(spark, tables_dir), institutes_raw(spark, tables_dir))
+    """(clean applicants, clean institutes), stored in order of their IDs so that lookups skip most files."""
+
+    def build(folder: str) -> None:
+        c.clean_stored(
+            applicants_raw(spark, tables_dir),
+            institutes_raw(spark, tables_dir),
+            VersionedTable(spark, f"{folder}/applicants"),
+            VersionedTable(spark, f"{folder}/institutes"),
+            by_id=True,
+        )
+
+    folder = derived(spark, tables_dir, ["applicant_raw", "institute_raw"], "clean-admissions", build)
+    return VersionedTable(spark, f"{folder}/applicants").read(), VersionedTable(spark, f"{folder}/institutes").read()
 
 
 def raw_tables(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
@@ -49,24 +67,34 @@ def raw_tables(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
 
 
 def silver_tables(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
-    """(silver applicants, silver institutes) from the version logs."""
-    return (
-        r.silver_applicants(read_table(spark, tables_dir, "applicant_versions")),
-        r.silver_institutes(read_table(spark, tables_dir, "institute_versions")),
-    )
+    """(silver applicants, silver institutes) of the version logs, stored."""
+
+    def build(folder: str) -> None:
+        applicants = r.silver_applicants(read_table(spark, tables_dir, "applicant_versions"))
+        institutes = r.silver_institutes(read_table(spark, tables_dir, "institute_versions"))
+        publish_together([
+            (VersionedTable(spark, f"{folder}/applicants"), applicants),
+            (VersionedTable(spark, f"{folder}/institutes"), institutes),
+        ])
+
+    folder = derived(spark, tables_dir, VERSION_LOGS, "silver", build)
+    return VersionedTable(spark, f"{folder}/applicants").read(), VersionedTable(spark, f"{folder}/institutes").read()
+
+
+def _gold_layer(spark, tables_dir, folder: str) -> r.GoldLayer:
+    applicants, institutes = (os.path.join(tables_dir, f"{name}.parquet") for name in VERSION_LOGS)
+    return r.GoldLayer(spark, applicants, institutes, folder)
 
 
 def gold_table(spark, tables_dir) -> DataFrame:
-    """The gold table built from the version logs."""
-    return r.gold_from_silver(*silver_tables(spark, tables_dir))
+    """The gold table of the version logs, stored clustered on both IDs."""
+    folder = derived(spark, tables_dir, VERSION_LOGS, "gold", lambda root: _gold_layer(spark, tables_dir, root).refresh())
+    return _gold_layer(spark, tables_dir, folder).read()
 
 
 # Cleaning and checks ---------------------------------------------------------
 
-def _stored(spark: SparkSession, label: str):
-    from ledgerkit.session import run_dir
-    from ledgerkit.sources.tables import VersionedTable
-
+def _stored(spark: SparkSession, label: str) -> VersionedTable:
     return VersionedTable(spark, f"{run_dir(spark, label)}/table")
 
 
@@ -109,8 +137,6 @@ def run_foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver applicants (and institutes) as views over the version logs."""
-    import os
-
     r.register_silver_views(
         spark,
         os.path.join(tables_dir, "applicant_versions.parquet"),
@@ -121,16 +147,7 @@ def run_silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build gold from the version logs, publish it z-ordered, and read it back."""
-    import os
-
-    from ledgerkit.session import run_dir
-
-    layer = r.GoldLayer(
-        spark,
-        os.path.join(tables_dir, "applicant_versions.parquet"),
-        os.path.join(tables_dir, "institute_versions.parquet"),
-        f"{run_dir(spark, 'gold')}/gold",
-    )
+    layer = _gold_layer(spark, tables_dir, f"{run_dir(spark, 'gold')}/gold")
     layer.refresh()
     return layer.read()
 
@@ -344,10 +361,10 @@ def compare_forms(
 def run_gold_vs_normalized_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag differences per question between the silver and gold answers.
 
-    All eighteen answers are compared, unsorted, in one aggregation.
+    All eighteen answers are compared, unsorted, in one aggregation over the
+    stored tables.
     """
-    sa, si = silver_tables(spark, tables_dir)
-    return compare_forms(sa, si, r.gold_from_silver(sa, si))
+    return compare_forms(*silver_tables(spark, tables_dir), gold_table(spark, tables_dir))
 
 
 # Layout, row ids and replication ------------------------------------------------
@@ -357,7 +374,6 @@ def run_admissions_relayout(spark: SparkSession, tables_dir: str) -> DataFrame:
     import uuid
 
     from ledgerkit.plans.admissions.loading import relayout
-    from ledgerkit.session import run_dir
 
     apps, insts = clean_tables(spark, tables_dir)
     database = f"admissions_{uuid.uuid4().hex[:10]}"
@@ -374,7 +390,6 @@ def run_version_log_row_ids(spark: SparkSession, tables_dir: str, start: int = 1
 
 def run_oltp_replicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy both version logs by high-water mark (twice: the second run copies nothing)."""
-    from ledgerkit.session import run_dir
     from ledgerkit.sources.tables import AppendTable
     from ledgerkit.streaming.replicate import replicate_appends
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions import (
+    blank_to_null,
     combine_date_time,
     date_key,
     parse_bool,
@@ -131,6 +132,27 @@ def typed_columns() -> list[Column]:
     ]
 
 
+def damaged() -> Column:
+    """True for a row with a field that does not parse, on which :func:`typed_columns` would fail."""
+
+    def fails(text: Column, *types: str) -> Column:
+        value = text
+        for t in types:
+            value = value.try_cast(t)
+        return text.isNotNull() & value.isNull()
+
+    day = blank_to_null("travel_date")
+    out = fails(day, "date") | fails(blank_to_null("passenger_dob"), "date")
+    for clock in ("departure_time", "arrival_time"):
+        out |= fails(F.concat(day, F.lit(" "), blank_to_null(clock)), "timestamp_ntz")
+    for amount in ("flight_cost", "distance", "fuel_consumed_litre", "avg_flight_speed_kmps"):
+        out |= fails(blank_to_null(amount), "decimal(10,2)")
+    for whole in ("taxi_duration_mins", "engine_performance", "turbulance"):
+        out |= fails(blank_to_null(whole), "decimal(38,0)", "int")
+    out |= fails(blank_to_null("itinerary_no"), "decimal(38,0)", "bigint")
+    return out | fails(blank_to_null("temp_at_dept"), "decimal(5,2)")
+
+
 def _all_parse() -> Column:
     """True for every row whose fields all have their type; others fail the job, whether or not they are kept."""
     return F.hash(*typed_columns()).bitwiseAND(F.lit(0)) == 0

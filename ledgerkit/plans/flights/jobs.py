@@ -1,9 +1,9 @@
 """Entry points for the flight workload, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` holds ``flight_bookings_raw.parquet``: every line of every
-landed booking file with its ``batch_file`` and ``landed_at``. The fact that
-the questions read is the state after loading every landed file in landing
-order (see :func:`ledgerkit.plans.flights.clean.fact_from_landed`).
+landed booking file with its ``batch_file`` and ``landed_at``. The first job
+loads these files into a stored calendar and ticket fact; all questions read
+those two tables, so they scan a few typed columns and no raw text.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.plans.flights import calendar as cal
 from ledgerkit.plans.flights import queries as q
-from ledgerkit.plans.flights.clean import clean_batch, fact_from_landed
-from ledgerkit.session import read_table
+from ledgerkit.plans.flights.clean import clean_batch
+from ledgerkit.plans.flights.warehouse import BookingWarehouse
+from ledgerkit.session import read_table, run_dir
+from ledgerkit.sources.derived import derived
 
 RAW_TABLE = "flight_bookings_raw"
 
@@ -29,9 +31,16 @@ def raw_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, RAW_TABLE)
 
 
+def warehouse(spark: SparkSession, tables_dir: str) -> BookingWarehouse:
+    """The stored calendar and fact after every landed file, loaded only once."""
+    folder = derived(spark, tables_dir, [RAW_TABLE], "bookings",
+                     lambda root: BookingWarehouse(spark, root).load(raw_bookings(spark, tables_dir)))
+    return BookingWarehouse(spark, folder)
+
+
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ticket fact after every landed file."""
-    return fact_from_landed(raw_bookings(spark, tables_dir))
+    """The stored ticket fact after every landed file."""
+    return warehouse(spark, tables_dir).read_fact()
 
 
 def run_flights_batch_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,25 +49,26 @@ def run_flights_batch_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_flights_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact after loading every landed file in landing order."""
+    """Load every landed file not loaded yet, in landing order; the stored fact."""
     return fact(spark, tables_dir)
 
 
 def run_calendar_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The calendar grown file by file, starting empty."""
-    return cal.calendar_sync(raw_bookings(spark, tables_dir))
+    """The stored calendar, which grew with the landed files."""
+    return warehouse(spark, tables_dir).read_calendar()
 
 
 def run_calendar_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The calendar reaching back to the earliest travel date."""
-    return cal.calendar_backfill(raw_bookings(spark, tables_dir))
+    """A stored calendar to which the days back to the earliest travel date were added."""
+    store, raw = BookingWarehouse(spark, run_dir(spark, "calendar-backfill")), raw_bookings(spark, tables_dir)
+    store.extend_calendar(raw)
+    store.backfill_calendar(raw)
+    return store.read_calendar()
 
 
-def _with_calendar(spark: SparkSession, tables_dir: str):
-    raw = raw_bookings(spark, tables_dir)
-    days = cal.sync_range(raw)
-    calendar = cal.calendar_for_join(cal.calendar_days(spark, days), days)
-    return fact_from_landed(raw), calendar
+def _with_calendar(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    store = warehouse(spark, tables_dir)
+    return store.read_fact(), cal.calendar_for_join(store.read_calendar(), store.calendar_range())
 
 
 def run_frequent_flier_growth(spark: SparkSession, tables_dir: str) -> DataFrame:

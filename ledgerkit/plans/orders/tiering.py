@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.operators.layout import FILE_BYTES, file_count
 from ledgerkit.operators.mutations import delete_where
 from ledgerkit.sources.tables import VersionedTable
 
@@ -112,30 +113,14 @@ def scan_archive(spark: SparkSession, archive_dir: str, from_date: dt.date, to_d
     return rows.select(*ORDER_COLUMNS)
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the data files a file-based DataFrame reads.
-
-    For a plain file scan, Spark's plan statistics already hold the summed
-    file sizes from its file listing, so no data is read. Otherwise the
-    sizes are summed from the scan's file metadata.
-    """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        files = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-        return int(files.distinct().agg(F.coalesce(F.sum("s"), F.lit(0))).first()[0])
-
-
-def compact(df: DataFrame, target: VersionedTable, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+def compact(df: DataFrame, target: VersionedTable, target_file_bytes: int = FILE_BYTES) -> DataFrame:
     """Rewrite ``df`` into files near ``target_file_bytes``, each sorted by order date.
 
     Rows are range-partitioned on (order_date, order_id), so a date holding
     many rows is still split across files. The rewrite is published as a new
     version of ``target``; rows are unchanged. Returns the published table.
     """
-    size = input_bytes(df)
-    parts = max(1, -(-size // target_file_bytes))
-    laid_out = df.repartitionByRange(parts, F.col("order_date").asc_nulls_last(), "order_id").sortWithinPartitions(
+    laid_out = df.repartitionByRange(file_count(df, target_file_bytes), F.col("order_date").asc_nulls_last(), "order_id").sortWithinPartitions(
         "order_date", "order_id"
     )
     target.publish(laid_out)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,12 @@ def shared_dir(spark: SparkSession) -> str:
 
     This is the cluster's checkpoint folder (``spark.checkpoint.dir`` or the
     directory set with ``SparkContext.setCheckpointDir``); every executor can
-    read it, so tables written there survive the loss of an executor.
+    read it, so tables written there survive the loss of an executor. Only a
+    session on a single machine gets a folder of its own when it has none.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and (spark.sparkContext.master == "local" or spark.sparkContext.master.startswith("local[")):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerkit-"))
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(

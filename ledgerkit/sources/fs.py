@@ -35,6 +35,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toString())
 
 
+def state(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
+    """What tells two states of a file or folder apart: its path, bytes, number of files and last change."""
+    fs, p = _fs(spark, path)
+    whole = fs.getContentSummary(p)
+    changed = fs.getFileStatus(p).getModificationTime()
+    return qualify(spark, path), whole.getLength(), whole.getFileCount(), changed
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it already exists."""
     fs, p = _fs(spark, path)

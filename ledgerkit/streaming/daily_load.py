@@ -10,8 +10,9 @@ the last run. It is a Structured Streaming query over the landing folder:
 * for each micro-batch (``files_per_batch`` files, in landing order) the
   calendar is first grown from the batch's travel dates, then the batch is
   cleaned and upserted into the fact: the new fact is written as a new
-  version and published in one step, so a failing batch publishes nothing
-  and the fact keeps exactly the earlier files;
+  version and published in one step;
+* a file with a value that does not parse stops the load; the fact then holds
+  exactly the files before it, also those of the same micro-batch;
 * a file counts however late it lands: its age is never a reason to skip it;
 * a batch replayed after a failure is recognised by its batch id and skipped;
 * with an archive folder, Spark moves each file there only after the batch
@@ -24,104 +25,40 @@ them one at a time.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.operators.mutations import upsert
-from ledgerkit.plans.flights import calendar as cal
-from ledgerkit.plans.flights.clean import FACT_DDL, RAW_COLUMNS, fact_from_landed, typed_columns
+from ledgerkit.plans.flights.clean import RAW_COLUMNS
+from ledgerkit.plans.flights.warehouse import BookingWarehouse
 from ledgerkit.sources import fs
 from ledgerkit.sources.csv import ANY_FILE_AGE, all_strings
-from ledgerkit.sources.tables import AppendTable, VersionedTable
 
 
-class DailyBookingLoad:
+class DailyBookingLoad(BookingWarehouse):
     """The daily booking load: landing folder in, calendar and ticket fact out."""
+
     def __init__(self, spark: SparkSession, landing: str, warehouse: str, archive: str | None = None,
                  files_per_batch: int = 1, pattern: str = "*.csv"):
-        self.spark = spark
+        super().__init__(spark, warehouse)
         self.landing = landing.rstrip("/")
-        self.warehouse = warehouse.rstrip("/")
         self.archive = archive
         self.files_per_batch = files_per_batch
         self.pattern = pattern
-        self.fact = VersionedTable(spark, f"{self.warehouse}/fact", "ticket_fact")
-        self.calendar = AppendTable(spark, f"{self.warehouse}/calendar")
-        self.checkpoint = f"{self.warehouse}/_checkpoints/daily_load"
-        self.loads = f"{self.warehouse}/_loads"
-
-    # State ---------------------------------------------------------------------
-
-    def read_fact(self) -> DataFrame:
-        if self.fact.current_version() is None:
-            return self.spark.createDataFrame([], FACT_DDL)
-        return self.fact.read()
-
-    def read_calendar(self) -> DataFrame:
-        return self.calendar.read(cal.CALENDAR_DDL)
-
-    def calendar_range(self) -> cal.DayRange | None:
-        row = self.read_calendar().agg(F.min("full_date"), F.max("full_date")).first()
-        return None if row[0] is None else cal.DayRange(row[0], row[1])
-
-    def _done(self, batch_id: int) -> bool:
-        return fs.exists(self.spark, f"{self.loads}/{batch_id:09d}")
-
-    # Batch work ------------------------------------------------------------------
-
-    def extend_calendar(self, raw: DataFrame) -> None:
-        """Append the days this batch's travel dates call for; existing days never change."""
-        new_days = cal.grow_range(cal.file_bounds(raw), self.calendar_range())
-        if new_days is not None:
-            self.calendar.append(cal.calendar_days(self.spark, new_days))
-
-    def backfill_calendar(self, raw: DataFrame) -> cal.DayRange | None:
-        """Add the days before the calendar's first day down to the earliest travel date in ``raw``.
-
-        Existing days are never rewritten; returns the range added, if any.
-        """
-        current = self.calendar_range()
-        earliest = raw.select(F.min(cal.parsed_travel_date())).first()[0]
-        if current is None or earliest is None or earliest >= current.start:
-            return None
-        days = cal.DayRange(earliest, current.start - dt.timedelta(days=1))
-        self.calendar.append(cal.calendar_days(self.spark, days))
-        return days
-
-    def validate(self, raw: DataFrame) -> None:
-        """Type every row of the batch, so any unparsable value stops the load.
-
-        Cleaning types only each ticket's surviving row; this pass makes a bad
-        value anywhere in the file fail the batch before anything is written.
-        Hashing the typed values forces every cast to run.
-        """
-        typed = raw.where(F.col("ticket_no").isNotNull()).select(*typed_columns())
-        typed.agg(F.sum(F.hash(*[F.col(c) for c in typed.columns]))).collect()
-
-    def upsert(self, raw: DataFrame) -> None:
-        """Replace stored tickets with this batch's survivors and publish the new fact."""
-        cleaned = fact_from_landed(raw)
-        self.fact.publish(upsert(self.read_fact(), cleaned, ["ticket_no"]).repartition("ticket_no"))
+        self.checkpoint = f"{self.root}/_checkpoints/daily_load"
+        self.loads = f"{self.root}/_loads"
 
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
-        if self._done(batch_id):
+        """Load one micro-batch, unless a replay brings it again."""
+        done = f"{self.loads}/{batch_id:09d}"
+        if fs.exists(self.spark, done):
             return
         raw = raw.persist()
         try:
-            if raw.isEmpty():
-                fs.touch(self.spark, f"{self.loads}/{batch_id:09d}")
-                return
-            self.validate(raw)
-            self.extend_calendar(raw)
-            self.upsert(raw)
-            fs.touch(self.spark, f"{self.loads}/{batch_id:09d}")
+            self.load(raw)
+            fs.touch(self.spark, done)
         finally:
             raw.unpersist()
 
-    # Entry point --------------------------------------------------------------------
-
     def stream(self) -> DataFrame:
         reader = (
             self.spark.readStream.schema(all_strings(RAW_COLUMNS))

@@ -164,15 +164,18 @@ def test_column_stats_counts_match_duckdb(spark, dataset):
 
 
 def test_zorder_keeps_rows_and_clusters(spark, scratch_dir):
-    from ledgerkit.operators.layout import interleave, quantile_buckets, zordered
+    from ledgerkit.operators.layout import bucket_bounds, bucket_of, interleave, zordered
 
     df = spark.range(4000).select(
         F.format_string("INS%08d", F.col("id") % 97).alias("k1"), (F.col("id") * 7919 % 4000).alias("k2")
     )
     laid = zordered(df, ["k1", "k2"], bits=4, parts=8)
     assert sorted(laid.collect()) == sorted(df.collect())
-    buckets = quantile_buckets(df, ["k1", "k2"], 4).select("_zb0", "_zb1").collect()
-    assert all(0 <= r["_zb0"] <= 16 and 0 <= r["_zb1"] <= 16 for r in buckets)
+    # One ID in another form must not push the others into one bucket.
+    odd = df.union(spark.createDataFrame([("ins00000001", 1), (None, None)], "k1 string, k2 long"))
+    for key in ("k1", "k2"):
+        sizes = odd.groupBy(bucket_of(F.col(key), bucket_bounds(odd, key, 16)).alias("b")).count().collect()
+        assert {r["b"] for r in sizes} <= set(range(16)) and len(sizes) >= 12 and max(r["count"] for r in sizes) < 1000
     one = spark.createDataFrame([(1, 2)], "a long, b long").select(interleave(["a", "b"], 2).alias("z"))
     assert one.first()["z"] == 0b1001
     # Each written file covers a narrow slice of both keys.

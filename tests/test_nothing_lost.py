@@ -12,9 +12,11 @@ import pytest
 from ledgerkit.plans.admissions.questions import score_shortfall_gold
 from ledgerkit.plans.audit.reports import storage_footprint
 from ledgerkit.plans.flights.clean import RAW_COLUMNS, clean_batch
+from ledgerkit.plans.flights.warehouse import BookingWarehouse, DamagedFile
 from ledgerkit.plans.orders import loading, tiering
 from ledgerkit.sources import jdbc
 from ledgerkit.sources.csv import write_csv
+from ledgerkit.sources.derived import derived
 from ledgerkit.sources.manifest import manifest_scan
 from ledgerkit.sources.tables import VersionedTable
 from ledgerkit.streaming.daily_load import DailyBookingLoad
@@ -44,6 +46,37 @@ def test_a_bad_value_fails_the_job_even_in_a_row_that_loses(spark):
         clean_batch(raw).collect()
 
 
+@pytest.mark.parametrize("field, value", [
+    ("distance", "n/a"), ("travel_date", "2024-13-01"), ("passenger_dob", "x"), ("temp_at_dept", "1234567"),
+    ("taxi_duration_mins", "99999999999"), ("itinerary_no", "A1"), ("departure_time", "25:00:00"),
+])
+def test_a_damaged_file_stops_the_load_after_the_files_before_it(spark, scratch_dir, field, value):
+    files = [booking("T1"), booking("T1", flight_id="F2"), booking("T2") | {field: value}, booking("T3")]
+    rows = [(*(r[c] for c in RAW_COLUMNS), f"{i}.csv", dt.datetime(2024, 1, 1)) for i, r in enumerate(files)]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", batch_file string, landed_at timestamp_ntz")
+    store = BookingWarehouse(spark, scratch_dir)
+    for _ in range(2):
+        with pytest.raises(DamagedFile, match="2.csv"):
+            store.load(raw)
+        assert [(r.ticket_no, r.flight_id) for r in store.read_fact().collect()] == [("T1", "F2")]
+    store.load(raw.where("batch_file != '2.csv'"))
+    assert sorted(r.ticket_no for r in store.read_fact().collect()) == ["T1", "T3"]
+
+
+def test_a_derived_table_is_built_once_for_each_state_of_its_source(spark, scratch_dir):
+    built = []
+
+    def build(folder: str) -> None:
+        built.append(folder)
+        spark.read.parquet(f"{scratch_dir}/t.parquet").write.parquet(folder)
+
+    for rows in (3, 3, 5):
+        if not built or rows == 5:
+            spark.range(rows).write.mode("overwrite").parquet(f"{scratch_dir}/t.parquet")
+        assert spark.read.parquet(derived(spark, scratch_dir, ["t"], "copy", build)).count() == rows
+    assert len(built) == 2
+
+
 def test_orders_with_quotes_and_commas_survive_a_bulk_load(spark, scratch_dir):
     rows = [(1, 2, 3, dt.date(2024, 1, 1), 'say "hi", ok'), (2, 2, 3, None, "card")]
     write_csv(spark.createDataFrame(rows, tiering.ORDERS_DDL), f"{scratch_dir}/raw", header=False)

@@ -7,6 +7,7 @@ import pytest
 from ledgerkit.plans.admissions import jobs as admissions
 from ledgerkit.plans.audit import reports
 from ledgerkit.plans.flights import jobs as flights
+from ledgerkit.plans.flights.clean import fact_from_landed
 from ledgerkit.plans.orders import jobs as orders
 from tests.conftest import tables_dir
 
@@ -26,10 +27,14 @@ def test_point_lookup_pushed_to_scan(spark):
     assert "GreaterThan(interview_score,90.0)" in plan
 
 
+def _landed_fact(spark, folder):
+    return fact_from_landed(flights.raw_bookings(spark, folder))
+
+
 @pytest.mark.parametrize(
     "run",
     [
-        flights.run_flights_daily_load,
+        _landed_fact,
         flights.run_route_cost,
         flights.run_top_airport_by_year,
         flights.run_speed_distance_corr,
@@ -58,6 +63,15 @@ def test_scans_read_only_needed_columns(spark):
     assert schema == "struct<applicant_id_sk:bigint,applicant_name:string,applicant_country:string,interview_score:double>"
 
 
+def test_questions_read_few_columns_of_stored_tables(spark):
+    folder = tables_dir("sf0.001")
+    plan = _plan(flights.run_top_countries(spark, folder))
+    assert "ReadSchema: struct<passenger_country:string>" in plan and "Window" not in plan
+    plan = _plan(admissions.run_institute_cutoff(spark, folder))
+    assert "EqualTo(institute_id_sk,INS00001005)" in plan and "Window" not in plan
+    assert "Window" not in _plan(admissions.run_score_shortfall_gold(spark, folder))
+
+
 def test_cli_lists_and_runs_jobs(spark, tmp_path):
     from ledgerkit import cli
 
