@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import base64
 import codecs
-import os
+import gc
 import re
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -36,14 +37,28 @@ PIECES = regex.compile(
 #: Coarser parts that no piece crosses: a word with the space before it, or white space.
 UNITS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: States and remembered words of a worker before it starts afresh.
-MAX_STATES = 100_000
-MAX_UNITS = 250_000
+MAX_STATES = 150_000
+MAX_UNITS = 400_000
 #: Ids decoded at a time.
 DECODE_BLOCK = 8_192
 
 NEVER = 1 << 62
 _BYTES = [bytes((i,)) for i in range(256)]
-State = tuple[tuple[tuple[int, ...], int, bytes], ...]
+#: Tokens that may still be growing: the ids before each, the last of these, and its bytes so far.
+Growing = tuple[tuple[tuple[int, ...], int, bytes], ...]
+
+
+class State(dict):
+    """Moves by byte to the next state and the ids that are final by then; found when first asked for."""
+
+    __slots__ = ("growing", "find")
+
+    def __init__(self, growing: Growing, find: Callable[[State, int], tuple[State, tuple[int, ...]]]):
+        self.growing, self.find = growing, find
+
+    def __missing__(self, byte: int) -> tuple[State, tuple[int, ...]]:
+        move = self[byte] = self.find(self, byte)
+        return move
 
 
 class Transducer:
@@ -52,15 +67,20 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
+        # Every beginning of a token: its own rank, if it is a token, and whether a longer token begins with it.
+        longer = {token[:i] for token in ranks for i in range(1, len(token))}
+        self._begun = {text: (ranks.get(text), text in longer) for text in longer | ranks.keys()}
         self._halves: dict[int, tuple[int, int] | None] = {}
+        self._edges: tuple[dict[int, list[tuple[bytes, int]]], ...] = ({}, {})
         self._pairs: dict[tuple[int, int], bool] = {}
         self._restart()
 
     def _restart(self) -> None:
-        start: State = (((), -1, b""),)
-        self._states, self._numbers = [start], {start: 0}
-        self._moves: dict[tuple[int, int], tuple[int, tuple[int, ...]]] = {}
+        for state in getattr(self, "_states", {}).values():
+            state.clear()  # states refer to each other, so they would outlive their use
+        growing: Growing = (((), -1, b""),)
+        self._start = State(growing, self._move)
+        self._states = {growing: self._start}
 
     def _parts(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a single byte."""
@@ -74,50 +94,54 @@ class Transducer:
             self._halves[token] = found
         return self._halves[token]
 
-    def _edge(self, token: int, side: int) -> Iterator[tuple[int, int]]:
+    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
         """Tokens at one end of ``token`` while it is built, with the rank that merges each away."""
-        until = NEVER
-        while True:
-            yield token, until
-            if (parts := self._parts(token)) is None:
-                return
-            token, until = parts[side], token
+        if (known := self._edges[side].get(token)) is None:
+            known = [(self.tokens[token], NEVER)]
+            if (parts := self._parts(token)) is not None:
+                known += [(self.tokens[parts[side]], token), *self._edge(parts[side], side)[1:]]
+            self._edges[side][token] = known
+        return known
 
     def _apart(self, a: int, b: int, before: int = NEVER) -> bool:
         """Whether no merge below rank ``before`` crosses the border of ``a`` and ``b``."""
+        ranks, right = self.ranks, self._edge(b, 0)
         for x, x_until in self._edge(a, 1):
-            for y, y_until in self._edge(b, 0):
-                merge = self.ranks.get(self.tokens[x] + self.tokens[y], NEVER)
+            for y, y_until in right:
                 # Of two equal merges the left one comes first.
-                if merge < before and merge < x_until and merge <= y_until:
+                if (merge := ranks.get(x + y)) is not None and merge < before and merge < x_until and merge <= y_until:
                     return False
         return True
 
-    def _neighbours(self, a: int, b: int) -> bool:
-        if (known := self._pairs.get((a, b))) is None:
-            known = self._pairs[a, b] = self._apart(a, b)
+    def _valid(self, last: int, token: int) -> bool:
+        """Whether ``token`` can be built by merges and follow ``last`` (negative: nothing)."""
+        if (known := self._pairs.get((last, token))) is None:
+            built = len(self.tokens[token]) == 1 or self._parts(token) is not None
+            known = self._pairs[last, token] = built and (last < 0 or self._apart(last, token))
         return known
 
-    def _move(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _move(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """The state after ``byte``, and the ids that are final by then."""
-        byte_, ranks, prefixes = _BYTES[byte], self.ranks, self.prefixes
-        growing, ended = [], None
-        for ids, last, token in self._states[number]:
-            longer = token + byte_
-            if ended is None and (rank := ranks.get(longer)) is not None:
-                if (not token or self._parts(rank)) and (last < 0 or self._neighbours(last, rank)):
-                    ended = ((*ids, rank), rank, b"")
-            if longer in prefixes:
-                growing.append((ids, last, longer))
+        next_byte, begun, growing, ended = _BYTES[byte], self._begun, [], None
+        for ids, last, token in state.growing:
+            if (found := begun.get(token + next_byte)) is None:
+                continue
+            rank, grows = found
+            if ended is None and rank is not None and self._valid(last, rank):
+                ended = ((*ids, rank), rank, b"")
+            if grows:
+                growing.append((ids, last, token + next_byte))
         growing.append(ended)
-        # The oldest entry has the fewest ids, so none are final while it has none.
-        final = tuple(os.path.commonprefix([ids for ids, _, _ in growing])) if growing[0][0] else ()
-        state = tuple((ids[len(final) :], last, token) for ids, last, token in growing) if final else tuple(growing)
-        if state not in self._numbers:
-            self._numbers[state] = len(self._states)
-            self._states.append(state)
-        move = self._moves[number, byte] = (self._numbers[state], final)
-        return move
+        # Final are the ids that all agree on; the oldest entry has the fewest.
+        first = growing[0][0]
+        n = len(first)
+        for ids, _, _ in growing:
+            while n and ids[:n] != first[:n]:
+                n -= 1
+        after = tuple((ids[n:], last, token) for ids, last, token in growing) if n else tuple(growing)
+        if (to := self._states.get(after)) is None:
+            to = self._states[after] = State(after, self._move)
+        return to, first[:n]
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is a token stays whole."""
@@ -125,24 +149,28 @@ class Transducer:
             return [whole]
         if len(self._states) > MAX_STATES:
             self._restart()
-        at, ids, moves = 0, [], self._moves
+        at, ids = self._start, []
         for byte in piece:
-            at, final = moves.get((at, byte)) or self._move(at, byte)
-            ids += final
-        return ids + list(next(rest for rest, _, token in self._states[at] if not token))
+            at, final = at[byte]
+            if final:
+                ids += final
+        return ids + list(at.growing[-1][0])
 
 
 class Encoder(dict):
-    """Texts to packed ids; remembers the ids of words already met."""
+    """Texts to packed ids; remembers the ids of words and pieces already met."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.transducer = Transducer(ranks)
-        self._piece_ids = lru_cache(MAX_UNITS)(lambda piece: self.transducer.encode(piece.encode()))
 
     def __missing__(self, unit: str) -> bytes:
-        ids = [i for piece in PIECES.findall(unit) for i in self._piece_ids(piece)]
-        packed = np.array(ids, dtype="<u4").tobytes()
+        pieces = PIECES.findall(unit)
+        if len(pieces) > 1:
+            packed = b"".join([self[piece] for piece in pieces])
+        else:
+            ids = self.transducer.encode(unit.encode())
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(unit) <= 64:
             if len(self) >= MAX_UNITS:
                 for old in list(islice(self, MAX_UNITS // 2)):
@@ -184,7 +212,11 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: st
 
     def compute(texts: list) -> dict:
         encoder = _encoder(ranks_path)
-        return {ids_col: [encoder.encode(t or "") for t in texts]}
+        gc.disable()  # the many states stay in use, so searching them for garbage takes long and finds none
+        try:
+            return {ids_col: [encoder.encode(t or "") for t in texts]}
+        finally:
+            gc.enable()
 
     return with_text_columns(docs, text_col, f"`{ids_col}` binary", compute)
 
