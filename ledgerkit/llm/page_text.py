@@ -1,18 +1,20 @@
 """Main text of web pages, by the page template that a host's pages share.
 
 Markup tokens (elements with their place in the page) that occur equally often
-on the same pages form an equivalence class. Classes that cover enough of a
-host's pages are its template; nested by place they tell which part of the
-page holds the article. What fills that part on a page, less the boilerplate
-inside it, is the page's text.
+on the same pages form an equivalence class. Classes that are large, cover
+enough of a host's pages and lie within one place of the classes around them
+are its template. Between their tokens are the slots that pages fill: an
+article element if there is one, otherwise every slot whose text differs from
+page to page. That text, less the boilerplate inside it, is the page's text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -51,6 +53,11 @@ BOILERPLATE_NAMES = frozenset(
 )
 #: A class belongs to the template when it occurs on this share of a host's pages.
 MIN_SUPPORT = 0.2
+#: Text is the template's when it is the same on this share of a host's pages, and on this many.
+FIXED_SUPPORT = 0.5
+FIXED_PAGES = 3
+#: Bounds of a text's checksum on pages without text.
+NO_TEXT = (2**32, -1)
 #: Deeper elements are placed at this depth.
 MAX_DEPTH = 64
 
@@ -60,7 +67,7 @@ def _element(name: str, attributes: str) -> tuple[str, bool]:
     """Label of an element (its name, and first class), and whether it is boilerplate."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     names = set(re.split(r"[^a-z0-9]+", " ".join(found.values()).lower()))
-    first = (found.get("class", "").split() or [""])[0]
+    first = (found.get("class", "").replace("\0", " ").split() or [""])[0]
     return f"{name}.{first}" if first else name, name in BOILERPLATE_ELEMENTS or bool(names & BOILERPLATE_NAMES)
 
 
@@ -109,36 +116,71 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     yield from block()
 
 
-def article_places(group: pd.DataFrame) -> list[str]:
-    """The places of a host's template that hold its articles.
+def _within(place: str, places: Container[str]) -> str:
+    """The innermost of ``places`` that is ``place`` or around it; empty without any."""
+    while place and place not in places:
+        place = place.rpartition("/")[0]
+    return place
+
+
+def template_slots(group: pd.DataFrame) -> dict[str, list[str]]:
+    """The slots of a host's template, each with all places whose text fills it.
 
-    ``group`` has one row per markup token: ``place``, ``pages`` it is on, the
-    ``vector`` that stands for its occurrences on each page, and the ``chars``
-    of text within it outside boilerplate. Classes of equal vectors are valid
-    when they cover enough pages. Among the valid places, article elements
-    win; without any, the deepest place that still holds most of the text.
+    ``group`` has one row per markup token: its ``place``, the ``pages`` it is
+    on, and the ``vector`` that stands for its occurrences on each page. A
+    class of equal vectors is valid when it has several tokens, covers enough
+    pages and nests: all of it lies in one slot of the classes around it.
+    Tokens outside valid classes belong to the text of the slot they are in.
     """
-    classes = group.groupby("vector")["pages"].max()
-    valid = set(classes[classes >= MIN_SUPPORT * group["pages"].max()].index)
-    template = group[group["vector"].isin(valid)].sort_values("place")
-    named = [p for p in template["place"] if p.rsplit("/", 1)[-1].split(".")[0] in ARTICLE]
-    if named:
-        return [p for p in named if not any(p != q and p.startswith(q + "/") for q in named)]
-    most = template[template["chars"] >= 0.7 * template["chars"].max()]
-    deepest = max(most["place"], key=lambda p: (p.count("/"), p), default="")
-    return [deepest] if deepest else []
-
-
-def page_text(page: str, places: list[str]) -> str:
+    classes = group.groupby("vector").agg(place=("place", list), pages=("pages", "max")).reset_index(drop=True)
+    classes = classes[(classes["pages"] >= MIN_SUPPORT * group["pages"].max()) & (classes["place"].map(len) > 1)]
+    outermost = classes["place"].map(lambda places: min(p.count("/") for p in places))
+    template: set[str] = set()
+    for places in classes.assign(depth=outermost).sort_values(["pages", "depth"], ascending=[False, True])["place"]:
+        if len({_within(p, template) for p in places}) == 1:
+            template.update(places)
+    slots: dict[str, list[str]] = {}
+    for place in group["place"]:
+        slots.setdefault(_within(place, template), []).append(place)
+    return slots
+
+
+def fixed_places(group: pd.DataFrame) -> list[str]:
+    """The places whose text is part of a host's template, as it is the same wherever their slot occurs.
+
+    Besides the columns for ``template_slots``, ``group`` has the number of
+    pages with ``texts`` right in the place, and the ``low`` and ``high``
+    bounds of these texts' checksums.
+    """
+    least = max(FIXED_PAGES, FIXED_SUPPORT * group["pages"].max())
+    rows = {r.place: r for r in group.itertuples()}
+    fixed = []
+    for slot, places in template_slots(group).items():
+        filled = [rows[p] for p in places if rows[p].texts]
+        if slot and rows[slot].pages >= least and all(r.low == r.high and r.texts == rows[slot].pages for r in filled):
+            fixed += [r.place for r in filled]
+    return sorted(fixed)
+
+
+def article_places(group: pd.DataFrame) -> list[str]:
+    """The outermost article elements that enough of a host's pages have."""
+    common = group[group["pages"] >= MIN_SUPPORT * group["pages"].max()].sort_values("place")
+    named = [p for p in common["place"] if p.rsplit("/", 1)[-1].split(".")[0] in ARTICLE]
+    return [p for p in named if not any(p != q and p.startswith(q + "/") for q in named)]
+
+
+def page_text(page: str, places: list[str], fixed: Container[str] = ()) -> str:
     """Blocks of ``page`` inside ``places``, one a line; outside boilerplate only.
 
-    A page that departs from its host's template is read by its own article
-    elements, and without these as a whole.
+    A page that has none of these is read by its own article elements, and
+    without these as a whole, less the text in ``fixed`` places.
     """
     kept = [("/".join(place), text) for place, skip, text in blocks(page) if text and not skip]
     inside = [text for place, text in kept if any(place == p or place.startswith(p + "/") for p in places)]
     if not inside:
         inside = [text for place, text in kept if ARTICLE & {x.split(".")[0] for x in place.split("/")}]
+    if not inside:
+        inside = [text for place, text in kept if place not in fixed]
     return "\n".join(inside or [text for _, text in kept])
 
 
@@ -159,40 +201,46 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text
             found = []
             for host_name, number, page in zip(batch["host"], batch["number"], batch["html"], strict=True):
                 times: Counter = Counter()
-                chars: Counter = Counter()
-                for place, skip, text in blocks(page):
+                texts: dict[str, int] = {}
+                for path, skip, text in blocks(page):
+                    place = "/".join(path)
                     if not text:
-                        times["/".join(place)] += 1
+                        times[place] += 1
                     elif not skip:
-                        chars.update({"/".join(place[:i]): len(text) for i in range(1, len(place) + 1)})
-                found += [(host_name, p, 1, n * number, chars[p]) for p, n in times.items()]
+                        texts[place] = zlib.crc32(text.encode("utf-8", "replace"), texts.get(place, 0))
+                found += [
+                    (host_name, p, 1, n * number, int(p in texts), texts.get(p, NO_TEXT[0]), texts.get(p, NO_TEXT[1]))
+                    for p, n in times.items()
+                ]
             # Rows of one host are summed up here already; few places differ between its pages.
-            made = pd.DataFrame(found, columns=["host", "place", "pages", "vector", "chars"])
-            yield made.groupby(["host", "place"], as_index=False).sum()
+            made = pd.DataFrame(found, columns=["host", "place", "pages", "vector", "texts", "low", "high"])
+            how = {"pages": "sum", "vector": "sum", "texts": "sum", "low": "min", "high": "max"}
+            yield made.groupby(["host", "place"], as_index=False).agg(how)
 
     # Each page has a random number; a token's sum of them, times its count on the page, tells occurrence vectors apart.
     number = F.pmod(F.xxhash64("row", "html"), F.lit(2**31))
     counted = (
         rows.where("html is not null")
         .select("host", number.alias("number"), "html")
-        .mapInPandas(tokens, "host string, place string, pages long, vector long, chars long")
+        .mapInPandas(tokens, "host string, place string, pages long, vector long, texts long, low long, high long")
         .groupBy("host", "place")
         .agg(F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(38,0)")).cast("string").alias("vector"),
-             F.sum("chars").alias("chars"))
+             F.sum("texts").alias("texts"), F.min("low").alias("low"), F.max("high").alias("high"))
     )
 
     def deduce(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": group["host"].iloc[:1], "places": ["\n".join(article_places(group))]})
+        places = "\n".join(article_places(group)) + "\0" + "\n".join(fixed_places(group))
+        return pd.DataFrame({"host": group["host"].iloc[:1], "places": [places]})
 
     templates = stored(counted.groupBy("host").applyInPandas(deduce, "host string, places string"), "page-templates")
     placed = join_dimension(rows, templates, "host", "left")
 
     # The template travels in front of the page, so that one column holds what a page's text depends on.
-    both = F.concat(F.coalesce("places", F.lit("")), F.lit("\0"), F.coalesce("html", F.lit("")))
+    both = F.concat(F.coalesce("places", F.lit("\0")), F.lit("\0"), F.coalesce("html", F.lit("")))
 
     def texts(values: list) -> dict:
-        parts = (v.split("\0", 1) for v in values)
-        return {"text": [page_text(page, [p for p in places.split("\n") if p]) for places, page in parts]}
+        parts = (v.split("\0", 2) for v in values)
+        return {"text": [page_text(page, places.split(), set(fixed.split())) for places, fixed, page in parts]}
 
     return with_text_columns(placed.select("row", both.alias("text")), "text", "text string", texts).select(
         "row.*", F.col("text").alias(text_col)

@@ -162,6 +162,19 @@ def test_page_text_is_the_article(spark):
     assert (got[10].text, got[11].text, got[12].text) == ("", "Bare text", "")
 
 
+def test_page_text_without_article_elements_keeps_all_that_varies(spark):
+    box = '<div class="box"><h2>About us</h2><p>The same on all pages.</p><p>This too.</p></div>'
+    body = "<h1>Head {0}</h1><p>First {0}</p><ul><li>Item {0}</li><li>Other {0}</li></ul><blockquote>Quote {0}</blockquote>"
+    table = "<table><tr><th>Year</th><td>1999</td></tr></table>"
+    pages = [f'<html><body><div class="text">{body.format(i)}{"<p>More</p>" * (i % 3)}{table if i == 4 else ""}</div>{box}</body></html>'
+             for i in range(12)]
+    rows = [(i, f"http://c.example/{i}", page) for i, page in enumerate(pages)]
+    got = {r.page_id: r.text.split("\n") for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(12):
+        expected = [f"Head {i}", f"First {i}", f"Item {i}", f"Other {i}", f"Quote {i}", *["More"] * (i % 3)]
+        assert got[i] == expected + (["Year", "1999"] if i == 4 else [])
+
+
 def labelled(n: int, seed: int, spoil) -> pd.DataFrame:
     """Made-up sentences of which every third is spoilt."""
     draw = np.random.default_rng(seed)
