@@ -43,8 +43,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: An opening tag that ends an open element of its own kind.
 REPEATED = frozenset("p li dt dd tr td th option".split())
 ARTICLE = frozenset(("article", "main"))
-#: Elements, and names in class, id or role, of parts that are no article text.
-BOILERPLATE_ELEMENTS = frozenset("head nav footer aside form button menu dialog".split())
+#: Elements that hold a page's text whatever their names say.
+TEXT_HOLDERS = ARTICLE | {"html", "body"}
+#: Elements, and names in class, id or role, of parts that are no article text. A form or a named part is text all the
+#: same when it holds most of the page's text.
+BOILERPLATE_ELEMENTS = frozenset("head nav footer aside button menu dialog".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog disqus footer form menu modal nav navbar navigation newsletter notice "
@@ -64,31 +67,49 @@ MAX_DEPTH = 64
 
 @lru_cache(maxsize=4096)
 def _element(name: str, attributes: str) -> tuple[str, bool]:
-    """Label of an element (its name, and first class), and whether it is boilerplate."""
+    """Label of an element (its name, and first class), and whether its names are those of boilerplate."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-    names = set(re.split(r"[^a-z0-9]+", " ".join(found.values()).lower()))
+    names = set(re.split(r"[^a-z0-9]+", " ".join([name, *found.values()]).lower()))
     first = (found.get("class", "").replace("\0", " ").split() or [""])[0]
-    return f"{name}.{first}" if first else name, name in BOILERPLATE_ELEMENTS or bool(names & BOILERPLATE_NAMES)
+    return f"{name}.{first}" if first else name, name not in TEXT_HOLDERS and bool(names & BOILERPLATE_NAMES)
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
+def _boilerplate(parts: list[tuple[int, bool]], chars: Counter) -> list[bool]:
+    """Whether each of ``parts`` is boilerplate, from the part around it and whether its element alone says so.
+
+    ``chars`` has the length of the text in each part, without the parts inside it.
+    """
+    total = Counter(chars)
+    for i in range(len(parts) - 1, 0, -1):
+        around, sure = parts[i]
+        if not sure:
+            total[around] += total[i]
+    skip = [False]
+    for i, (around, sure) in enumerate(parts[1:], 1):
+        skip.append(skip[around] or sure or 2 * total[i] <= total[0])
+    return skip
+
+
+def blocks(page: str) -> list[tuple[str, bool, str]]:
     """``place, boilerplate, text`` of each element opened (text empty) and each block of text, in page order.
 
     The place is the path of block elements around it. Missing end tags are
     made up for by the next tag that implies them.
     """
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[tuple[str, str, int]] = [("", "", 0)]
+    parts: list[tuple[int, bool]] = [(0, False)]
+    chars: Counter = Counter()
+    found: list[tuple[str, int, str]] = []
     text: list[str] = []
     end = 0
 
-    def place() -> tuple[tuple[str, ...], bool]:
-        return tuple(label for _, label, _ in stack), any(skip for _, _, skip in stack)
-
-    def block() -> Iterator[tuple[tuple[str, ...], bool, str]]:
+    def block() -> None:
         joined = SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if joined:
-            yield *place(), joined
+            _, place, part = stack[-1]
+            chars[part] += len(joined)
+            found.append((place, part, joined))
 
     for tag in MARKUP.finditer(page):
         text.append(page[end : tag.start()])
@@ -98,22 +119,29 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
             text.append(" ")
         if not name or name in INLINE or name in VOID:
             continue
-        yield from block()
+        block()
         names = [n for n, _, _ in stack]
         if tag[2]:
             if name in names:
                 del stack[len(names) - 1 - names[::-1].index(name) :]
             continue
-        if name in REPEATED and names and names[-1] == name:
+        if name in REPEATED and names[-1] == name:
             stack.pop()
         if name == "body" and "head" in names:
             del stack[names.index("head") :]
-        if len(stack) < MAX_DEPTH:
-            label, skip = _element(name, tag[4] or "")
-            stack.append((name, label, skip or (name == "header" and not ARTICLE & set(names))))
-        yield *place(), ""
+        if len(stack) <= MAX_DEPTH:
+            _, place, part = stack[-1]
+            label, named = _element(name, tag[4] or "")
+            sure = name in BOILERPLATE_ELEMENTS or (name == "header" and not ARTICLE & set(names))
+            if sure or named:
+                parts.append((part, sure))
+                part = len(parts) - 1
+            stack.append((name, f"{place}/{label}" if place else label, part))
+        found.append((stack[-1][1], stack[-1][2], ""))
     text.append(page[end:])
-    yield from block()
+    block()
+    skip = _boilerplate(parts, chars)
+    return [(place, skip[part], text) for place, part, text in found]
 
 
 def _within(place: str, places: Container[str]) -> str:
@@ -175,7 +203,7 @@ def page_text(page: str, places: list[str], fixed: Container[str] = ()) -> str:
     A page that has none of these is read by its own article elements, and
     without these as a whole, less the text in ``fixed`` places.
     """
-    kept = [("/".join(place), text) for place, skip, text in blocks(page) if text and not skip]
+    kept = [(place, text) for place, skip, text in blocks(page) if text and not skip]
     inside = [text for place, text in kept if any(place == p or place.startswith(p + "/") for p in places)]
     if not inside:
         inside = [text for place, text in kept if ARTICLE & {x.split(".")[0] for x in place.split("/")}]
@@ -202,8 +230,7 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text
             for host_name, number, page in zip(batch["host"], batch["number"], batch["html"], strict=True):
                 times: Counter = Counter()
                 texts: dict[str, int] = {}
-                for path, skip, text in blocks(page):
-                    place = "/".join(path)
+                for place, skip, text in blocks(page):
                     if not text:
                         times[place] += 1
                     elif not skip:

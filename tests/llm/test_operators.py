@@ -175,6 +175,16 @@ def test_page_text_without_article_elements_keeps_all_that_varies(spark):
         assert got[i] == expected + (["Year", "1999"] if i == 4 else [])
 
 
+@pytest.mark.parametrize(("before", "after"), [
+    ('<body class="no-sidebar"><div>', "</div></body>"),
+    ('<body><article class="post comments-open">', "</article></body>"),
+    ('<body><form id="main-form"><div class="has-sidebar">', "</div></form></body>"),
+])
+def test_names_do_not_mark_what_holds_the_text(before, after):
+    page = f'{before}<p>The text of the page.</p><div class="sidebar"><p>Aside</p></div>{after}'
+    assert page_text.page_text(page, []) == "The text of the page."
+
+
 def labelled(n: int, seed: int, spoil) -> pd.DataFrame:
     """Made-up sentences of which every third is spoilt."""
     draw = np.random.default_rng(seed)
