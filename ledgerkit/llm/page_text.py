@@ -61,7 +61,7 @@ FIXED_SUPPORT = 0.5
 FIXED_PAGES = 3
 #: Bounds of a text's checksum on pages without text.
 NO_TEXT = (2**32, -1)
-#: Deeper elements are placed at this depth.
+#: Deeper elements have the place of the element at this depth.
 MAX_DEPTH = 64
 
 
@@ -97,6 +97,7 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
     made up for by the next tag that implies them.
     """
     stack: list[tuple[str, str, int]] = [("", "", 0)]
+    opened: Counter = Counter()
     parts: list[tuple[int, bool]] = [(0, False)]
     chars: Counter = Counter()
     found: list[tuple[str, int, str]] = []
@@ -111,6 +112,14 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
             chars[part] += len(joined)
             found.append((place, part, joined))
 
+    def close(name: str) -> None:
+        """Close the innermost open element of this name, and all inside it."""
+        while opened[name]:
+            closed = stack.pop()[0]
+            opened[closed] -= 1
+            if closed == name:
+                return
+
     for tag in MARKUP.finditer(page):
         text.append(page[end : tag.start()])
         end = tag.end()
@@ -120,23 +129,24 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
         if not name or name in INLINE or name in VOID:
             continue
         block()
-        names = [n for n, _, _ in stack]
         if tag[2]:
-            if name in names:
-                del stack[len(names) - 1 - names[::-1].index(name) :]
+            close(name)
             continue
-        if name in REPEATED and names[-1] == name:
-            stack.pop()
-        if name == "body" and "head" in names:
-            del stack[names.index("head") :]
+        if name in REPEATED and stack[-1][0] == name:
+            close(name)
+        if name == "body":
+            while opened["head"]:
+                close("head")
+        _, place, part = stack[-1]
+        label, named = _element(name, tag[4] or "")
+        sure = name in BOILERPLATE_ELEMENTS or (name == "header" and not any(opened[n] for n in ARTICLE))
+        if sure or named:
+            parts.append((part, sure))
+            part = len(parts) - 1
         if len(stack) <= MAX_DEPTH:
-            _, place, part = stack[-1]
-            label, named = _element(name, tag[4] or "")
-            sure = name in BOILERPLATE_ELEMENTS or (name == "header" and not ARTICLE & set(names))
-            if sure or named:
-                parts.append((part, sure))
-                part = len(parts) - 1
-            stack.append((name, f"{place}/{label}" if place else label, part))
+            place = f"{place}/{label}" if place else label
+        stack.append((name, place, part))
+        opened[name] += 1
         found.append((stack[-1][1], stack[-1][2], ""))
     text.append(page[end:])
     block()

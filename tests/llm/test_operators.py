@@ -185,6 +185,12 @@ def test_names_do_not_mark_what_holds_the_text(before, after):
     assert page_text.page_text(page, []) == "The text of the page."
 
 
+def test_text_after_very_deep_nesting_stays_in_its_article():
+    deep = "<div>" * 100 + "Deep" + "</div>" * 100
+    page = f"<body><div><article><p>Before</p>{deep}<p>After</p></article></div><div><p>Outside</p></div></body>"
+    assert page_text.page_text(page, ["body/div/article"]) == "Before\nDeep\nAfter"
+
+
 def labelled(n: int, seed: int, spoil) -> pd.DataFrame:
     """Made-up sentences of which every third is spoilt."""
     draw = np.random.default_rng(seed)
