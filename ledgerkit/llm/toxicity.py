@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -55,10 +56,15 @@ def marks(chunk: str) -> set[str]:
     return found
 
 
+def phrases(lower: str, patterns: Iterable[str] = PATTERNS) -> set[str]:
+    """Those of ``patterns`` that occur in a text in lower case."""
+    return {p for p in patterns if re.search(p, lower)}
+
+
 def marks_of(text: str) -> set[str]:
     """All marks of a text, and the phrases found in it."""
     lower = text.lower()
-    return set().union(*map(marks, set(lower.split())), (p for p in PATTERNS if re.search(p, lower)))
+    return set().union(*map(marks, set(lower.split())), phrases(lower))
 
 
 def telling_marks(texts: pd.Series, toxic: np.ndarray) -> set[str]:
@@ -164,9 +170,11 @@ def score(docs: DataFrame, weights: dict[str, float], text_col: str = "text", sc
 
     def scores(texts: list) -> dict:
         known = _Found(weights)
+        weighed = [p for p in PATTERNS if p in weights]
         out = []
         for text in texts:
-            found = set().union(*filter(None, map(known.__getitem__, set((text or "").lower().split()))))
+            lower = (text or "").lower()
+            found = phrases(lower, weighed).union(*filter(None, map(known.__getitem__, set(lower.split()))))
             out.append(weights[""] + sum(weights[m] for m in found))
         return {score_col: 1 / (1 + np.exp(-np.clip(np.array(out, dtype=np.float64), -30, 30)))}
 

@@ -239,5 +239,17 @@ def test_toxicity_learns_words_beyond_its_lexicon(spark):
     assert toxicity.fit(train.iloc[:0].assign(label=0))[""] < 0
 
 
+def test_toxic_phrases_count_when_scoring(spark):
+    # Made up for the test: each word of the phrase is also in harmless sentences.
+    def spoil(text, i):
+        return text.replace("river", "shut up")
+
+    train = labelled(300, 1, spoil)
+    train["text"] = [t if s else t.replace("river", "shut it").replace("mill", "up") for t, s in zip(train["text"], train["spoilt"], strict=True)]
+    weights = toxicity.fit(train.assign(label=train["spoilt"].astype(int)))
+    got = toxicity.score(documents(spark, ["people shut up and talk", "people shut and talk up"]), weights).orderBy("doc_id").collect()
+    assert weights[r"\bshut up\b"] > 0 and got[0].score > 0.5 > got[1].score
+
+
 def test_words_split_like_the_counter():
     assert Counter(simhash.fingerprint(t) for t in (None, "", " \n")) == {0: 3}
