@@ -4,17 +4,19 @@ Found are e-mail addresses, telephone and account numbers, IP addresses,
 access tokens, and names of people. A surrogate is a keyed permutation of its
 original's characters' alphabets: digits stay digits, vowels vowels, capitals
 capitals, a valid card number stays valid, and a given name becomes another one of the
-same gender and script. The same original has the same surrogate everywhere,
-a surname also where it stands alone in a text that names the person in full.
+same gender and script. The same original has the same surrogate everywhere.
+Names are replaced word by word, so a surname has one surrogate, whether it
+follows a given name or stands alone in a text that names the person in full.
 
-Before anything is replaced, the surrogates of all distinct originals are
-checked: one that two originals share, or that is itself personal data found
+Before anything is replaced, the surrogates of all distinct surnames and other
+originals are checked: one that two originals share, or that is itself personal data found
 in the corpus, is drawn again.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,20 +44,59 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 IP = rf"(?<![\p{{L}}\p{{N}}.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
+_HEX = r"[0-9A-Fa-f]{1,4}"
+#: Addresses that others can reach start with a group of four digits.
+IP6 = rf"{_START}[0-9A-Fa-f]{{4}}:(?:(?:{_HEX}:){{6}}{_HEX}|(?:{_HEX}:){{0,5}}:(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\p{{L}}\p{{N}}:])"
+#: National numbers start with 0 and have 9 to 12 digits; dates with a year look similar.
+NATIONAL = (
+    rf"{_START}(?!\d\d[./-]\d\d[./-]\d{{4}})(?=\d(?:[ ./-]?\d){{8,11}}{_END})"
+    rf"(?:0[1-9]\d{{8,9}}|0\d{{1,4}}(?:[ ./-]\d{{2,8}}){{1,4}}){_END}"
+)
 PHONE = rf"(?<![\p{{L}}\p{{N}}])(?:\+\d{{1,3}}[ .-]?(?:\(?\d{{2,4}}\)?[ .-]?){{2,4}}\d{{2,4}}|\(?\d{{3}}\)?[ .-]\d{{3}}[ .-]\d{{4}}){_END}"
 ACCOUNT = rf"{_START}(?:\d{{3}}-\d\d-\d{{4}}|[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{3,7}}|\d(?:[ -]?\d){{12,18}}){_END}"
 TOKEN = rf"{_START}(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}}|(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z\d]{{24,}}){_END}"
 
 
-def _names(script: str) -> str:
-    """A pattern for a given name of ``script`` and a surname; it starts with a cheap look at the first letter."""
-    given = [n for kind, names in GIVEN_NAMES.items() if kind.startswith(script) for n in names.split()]
-    initials = "".join(sorted({n[0] for n in given}))
-    return rf"(?=[{initials}]){_START}(?:{'|'.join(given)}) \p{{Lu}}\p{{Ll}}+(?:-\p{{Lu}}\p{{Ll}}+)?{_END}"
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of ``words``, the longest first, that reads common beginnings once."""
+    by_letter: dict[str, list[str]] = {}
+    for word in words:
+        by_letter.setdefault(word[:1], []).append(word[1:])
+    optional = by_letter.pop("", None) is not None
+    branches = [re.escape(letter) + _any_of(rest) for letter, rest in sorted(by_letter.items())]
+    return f"(?:{'|'.join(branches)}){'?' if optional else ''}" if branches else ""
 
 
-LATIN_NAME, CYRILLIC_NAME = _names("latin"), _names("cyrillic")
-NAME = f"{LATIN_NAME}|{CYRILLIC_NAME}"
+_GIVEN = _any_of(sorted({n for names in GIVEN_NAMES.values() for n in names.split()}))
+_WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{Ll}\p{M}]+(?:\p{Lu}[\p{Ll}\p{M}]+)?"
+_PARTICLE = "(?:de|da|do|dos|del|della|di|du|la|van|von|der|den|zu|ten|ter|bin|al)"
+_SURNAME = rf"(?:{_PARTICLE} ){{0,3}}{_WORD}(?:-{_WORD})?{_END}"
+_TITLE = (
+    r"(?:(?:Dr|Prof|Mr|Mrs|Ms|Mme|Mlle|Sr|Sra|M)\. |(?:Dr|Prof|Professor|Doctor|Mr|Mrs|Ms|Miss|Mister|Herrn?|Frau|Monsieur|Madame|Mme|Mlle"
+    r"|Señora?|Signora?|Господин|Госпожа) ){1,3}"
+)
+_GREETING = (
+    r"(?:Dear|Hi|Hello|Hey|Hallo|Lieber?|Sehr geehrter?|Guten Tag|Cher|Chère|Bonjour|Hola|Estimad[oa]|Querid[oa]|Caro|Cara|Gentile"
+    r"|Уважаем(?:ый|ая)|Дорог(?:ой|ая)|Здравствуйте,) "
+)
+_CLOSING = (
+    r"(?:(?:(?:Best|Kind|Kindest|Warm|Warmest|With best|With kind) (?:regards|wishes)|Best|Regards|Yours (?:sincerely|faithfully|truly)"
+    r"|Sincerely(?: yours)?|Cheers|Thanks|Thank you|Mit freundlichen Grüßen|(?:Viele|Liebe|Beste) Grüße|(?:Bien c|C)ordialement|Saludos"
+    r"|Atentamente|Un saludo|С уважением)(?:[,.!]\s{1,4}|\s{0,2}\n\s{0,2}))"
+)
+#: Capitalised words that follow a title or greeting, or stand before an address, without being a name.
+_NO_NAME = (
+    r"(?!(?:A|An|The|This|That|These|Those|I|He|She|It|We|You|They|My|Your|His|Her|Our|Their|In|On|At|To|For|From|Of|By|With|And|Or|But|If|So|As"
+    r"|No|Not|When|While|After|Before|There|Then|Please|Contact|Write|Email|Mail|Cc|Reply|Send|Author|Sirs?|Madam|All|Everyone|Everybody|Team"
+    r"|Customers?|Friends?|Colleagues?|Editor|Reader|Readers|Members?|World|President|Speaker|Chairman|Minister|Der|Die|Das|Ein|Eine|Und|Ich|Sie"
+    r"|Er|Es|Wir|Damen|Herren|Le|La|Les|Un|Une|Il|Elle|El|Los|Las|Una|Господа|Коллеги|Друзья)(?![\p{L}\p{N}]))"
+)
+_PERSON = rf"{_NO_NAME}(?:(?:{_WORD}|\p{{Lu}}\.) ){{0,2}}{_SURNAME}"
+#: What stands before a name and stays.
+BEFORE_NAME = rf"(?:{_GREETING}|{_CLOSING})?(?:{_TITLE})?"
+NAME = rf"{_START}(?=\p{{Lu}})(?:" + "|".join((
+    rf"{_GIVEN} (?:(?:\p{{Lu}}\.|{_GIVEN}) )?{_SURNAME}",
+)) + ")"
 #: All but names have a digit or an @ in their first word; looking for it first spares most words the rest.
 PERSONAL = rf"{_START}(?=[^\s\d@]*+[\d@])(?:{'|'.join((EMAIL, IP, PHONE, ACCOUNT, TOKEN))})|{NAME}"
 #: Draws after which a surrogate that still collides is kept and reported as an error.
@@ -144,25 +185,78 @@ def _new_address(ip: Column, key: Column) -> Column:
     return F.aggregate(F.array(*map(F.lit, range(4))), octets, turn, lambda s: F.array_join(s.cast("array<string>"), "."))
 
 
-def _new_name(name: Column, key: Column, secret: str) -> Column:
-    """Another given name of the same gender and script, and another surname."""
-    given = F.substring_index(name, " ", 1)
+def _other_given_name(name: Column, secret: str) -> Column:
+    """Another given name of the same gender and script; null for an unknown one."""
     others = []
     for kind, names in GIVEN_NAMES.items():
-        known = F.array(*map(F.lit, names.split()))
+        known = F.split(F.lit(names), " ")
         n = len(names.split())
         by = 1 + int(hashlib.sha256(f"{secret}|{kind}".encode()).hexdigest(), 16) % (n - 1)
-        place = F.array_position(known, given).cast("int")
+        place = F.array_position(known, name).cast("int")
         others.append(F.when(place > 0, F.element_at(known, (place - 1 + by) % n + 1)))
-    surname = F.substring_index(name, " ", -1)
-    return F.when(F.contains(name, F.lit(" ")), F.concat(F.coalesce(*others), F.lit(" "), _permuted(surname, key))).otherwise(
-        _permuted(surname, key)
-    )
+    return F.coalesce(*others)
+
+
+def _name_words(original: Column) -> Column:
+    """The words of a found name, each with the ``role`` that says how it is replaced.
+
+    A given name becomes another one, an initial another letter, and particles
+    stay. The rest are surnames and unknown names. A known given name counts as
+    a surname where it is last, but for greetings and signatures without another word.
+    """
+    before = F.regexp_extract(original, f"^{BEFORE_NAME}", 0)
+    words = F.split(F.substring(original, F.length(before) + 1, F.length(original)), " ")
+    informal = (before != "") & ~before.rlike(f"{_TITLE}$") & (F.size(words) == 1)
+    known = F.split(F.lit(" ".join(GIVEN_NAMES.values())), " ")
+
+    def with_role(word: Column, i: Column) -> Column:
+        role = (
+            F.when(word.rlike(rf"^{_PARTICLE}$"), "particle").when(word.rlike(r"^\p{Lu}\.$"), "initial")
+            .when(((i < F.size(words) - 1) | informal) & F.array_contains(known, word), "given").otherwise("surname")
+        )
+        return F.struct(word.alias("word"), role.alias("role"))
+
+    return F.concat(F.array(F.struct(before.alias("word"), F.lit("particle").alias("role"))), F.transform(words, with_role))
 
 
-def surrogate(original: Column, secret: str, draw: Column | int = 0) -> Column:
-    """The surrogate of one found original, by ``secret``; another one for each ``draw``."""
-    key = F.concat(F.lit(f"{secret}|"), (F.lit(draw) if isinstance(draw, int) else draw).cast("string"))
+def _new_name(name: Column, key: Column, secret: str, longer: Column, special: Column | None) -> Column:
+    """``name`` with each word replaced by its role; ``special`` has surrogates of surnames that were drawn again."""
+
+    def new(part: Column) -> Column:
+        drawn = _permuted(F.concat(part["word"], longer), key)
+        if special is not None:
+            drawn = F.coalesce(F.element_at(special, part["word"]), drawn)
+        return (
+            F.when(part["role"] == "particle", part["word"]).when(part["role"] == "given", _other_given_name(part["word"], secret))
+            .when(part["role"] == "initial", _permuted(part["word"], key)).otherwise(drawn)
+        )
+
+    def joined(parts: Column) -> Column:
+        words = F.transform(parts, new)
+        return F.concat(F.element_at(words, 1), F.array_join(F.slice(words, 2, F.size(words)), " "))
+
+    return _let(_name_words(name), joined)
+
+
+def _is_name(original: Column) -> Column:
+    return ~original.rlike(r"[\d@]")
+
+
+def drawn_parts(original: Column) -> Column:
+    """What surrogates are drawn for: the surnames in a name, and anything else as a whole."""
+    surnames = F.transform(F.filter(_name_words(original), lambda w: w["role"] == "surname"), lambda w: w["word"])
+    return F.when(_is_name(original), surnames).otherwise(F.array(original))
+
+
+def surrogate(original: Column, secret: str, draw: Column | int = 0, special: Column | None = None) -> Column:
+    """The surrogate of one found original, by ``secret``; another one for each ``draw``.
+
+    ``special`` maps parts that were drawn again to their surrogates.
+    """
+    draw = F.lit(draw) if isinstance(draw, int) else draw
+    key = F.concat(F.lit(f"{secret}|"), draw.cast("string"))
+    # There are few short surnames, so later draws are longer.
+    longer = F.substring(F.lit("anelirosa"), F.lit(1), F.floor(draw / 3).cast("int"))
 
     def whole(pattern: str) -> Column:
         return original.rlike(f"^(?:{pattern})$")
@@ -171,24 +265,25 @@ def surrogate(original: Column, secret: str, draw: Column | int = 0) -> Column:
     domain = F.substring(original, at + 1, F.length(original))
     ending = F.substring_index(domain, ".", -1)
     site = F.substring(domain, F.lit(1), F.length(domain) - F.length(ending))
-    country = F.regexp_extract(original, r"^\+\d{1,3}(?=\D)", 0)
-    return (
-        F.when(at > 0, F.concat(_permuted(F.substring(original, F.lit(1), at - 1), key), F.lit("@"), _permuted(site, key), ending))
+    country = F.regexp_extract(original, r"^(?:\+\d{1,3}(?=\D)|0)", 0)
+    new = (
+        F.when(_is_name(original), _new_name(original, key, secret, longer, special))
+        .when(at > 0, F.concat(_permuted(F.substring(original, F.lit(1), at - 1), key), F.lit("@"), _permuted(site, key), ending))
         .when(whole(IP), _new_address(original, key))
         .when(whole(r"\d(?:[ -]?\d){12,18}"), _new_number(original, key))
-        .when(whole("[0-9a-f]{32,}|[0-9A-F]{32,}"), _permuted(original, key, HEX_ALPHABETS))
-        .when(whole(r".*\d.*"), F.concat(country, _permuted(F.substring(original, F.length(country) + 1, F.length(original)), key)))
-        .otherwise(_new_name(original, key, secret))
+        .when(whole(f"[0-9a-f]{{32,}}|[0-9A-F]{{32,}}|{IP6}"), _permuted(original, key, HEX_ALPHABETS))
+        .otherwise(F.concat(country, _permuted(F.substring(original, F.length(country) + 1, F.length(original)), key)))
     )
+    return new if special is None else F.when(_is_name(original), new).otherwise(F.coalesce(F.element_at(special, original), new))
 
 
 def _pattern(text: Column) -> Column:
     """What to look for in ``text``: personal data, and surnames of the people that it names in full; null if it can't hold any."""
-    surnames = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), lambda n: F.substring_index(n, " ", -1)))
+    names = F.regexp_extract_all(text, F.lit(NAME), F.lit(0))
+    surnames = F.array_distinct(F.flatten(F.transform(names, drawn_parts)))
     alone = F.concat(F.lit(f"{PERSONAL}|{_START}(?:"), F.array_join(surnames, "|"), F.lit(f"){_END}"))
     # One pass over the characters settles most texts.
-    codes, cyrillic = text.rlike(r"\A[^\d@]*+[\d@]"), text.rlike(r"\A[^А-я]*+[А-я]")
-    possible = codes | text.rlike(LATIN_NAME) | (cyrillic & text.rlike(CYRILLIC_NAME))
+    possible = text.rlike(r"\A[^\d@]*+[\d@]") | text.rlike(NAME)
     return F.when(possible, F.when(F.size(surnames) > 0, alone).otherwise(F.lit(PERSONAL)))
 
 
@@ -220,7 +315,7 @@ def replace_personal_data(docs: DataFrame, secret: str, text_col: str = "text",
     found = docs.where(text.isNotNull()).select(text.alias("text")).select("text", _pattern(F.col("text")).alias("pattern"))
     found = found.select(
         F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"),
-        F.array_distinct(F.regexp_extract_all("text", F.col("pattern"), F.lit(0))).alias("originals"),
+        F.array_distinct(F.flatten(F.transform(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)), drawn_parts))).alias("originals"),
     )
     mentions = stored(found.where("size(originals) > 0").select("a", "b", F.explode("originals").alias("original")), "mentions")
     redrawn = _redrawn(mentions.select("original").distinct(), secret)
@@ -237,7 +332,7 @@ def replace_personal_data(docs: DataFrame, secret: str, text_col: str = "text",
         "row", "text", "special", F.split("text", F.col("pattern"), -1).alias("between"),
         F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("originals"),
     )
-    new = F.transform("originals", lambda o: F.coalesce(F.element_at("special", o), surrogate(o, secret)))
+    new = F.transform("originals", lambda o: surrogate(o, secret, special=F.col("special")))
     joined = F.array_join(F.zip_with("between", new, lambda t, s: F.concat(t, F.coalesce(s, F.lit("")))), "")
     replaced = F.coalesce(joined, "text")
     columns = [replaced.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != count_col]

@@ -151,6 +151,17 @@ def test_surrogates_keep_format_identity_and_other_text(spark):
     assert numbers.select(surrogates.surrogate(F.col("ip"), "key").alias("s")).distinct().count() == 3000
 
 
+def test_a_surname_has_one_surrogate_however_many_collide(spark):
+    # Made up for the test: so many short surnames that surrogates collide.
+    surnames = [a + b + c for a in "BCDFGHKLMN" for b in "aeiou" for c in "aeiou"]
+    texts = [f"{given} {s} wrote. {s} left." for s in surnames for given in ("Anna", "Peter")]
+    got = [r.text.split() for r in surrogates.replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    assert all(words[1] == words[3] for words in got)
+    assert all(a[1] == b[1] for a, b in zip(got[::2], got[1::2], strict=True))
+    new = {words[1] for words in got}
+    assert len(new) == len(surnames) and not new & set(surnames)
+
+
 def test_page_text_is_the_article(spark):
     page = ('<html><head><title>t</title></head><body><nav><a href="/">menu</a></nav><div class="cookie notice">ok?</div>'
             "<article><h1>Head &amp; more</h1><script>var x='</p>'</script><p>One\n <b>two</b><br>three<p>Four {}</p>"
