@@ -1,7 +1,8 @@
 """Personal data in texts replaced by keyed surrogates of the same kind and format.
 
 Found are e-mail addresses, telephone and account numbers, IP addresses,
-access tokens, and names of people. A surrogate is a keyed permutation of its
+access tokens, and names of people: a known given name with a surname, and any
+name after a title, in a greeting or signature, or before an e-mail address. A surrogate is a keyed permutation of its
 original's characters' alphabets: digits stay digits, vowels vowels, capitals
 capitals, a valid card number stays valid, and a given name becomes another one of the
 same gender and script. The same original has the same surrogate everywhere.
@@ -26,12 +27,64 @@ from ledgerkit.operators.joins import join_dimension
 
 #: Given names by script and gender.
 GIVEN_NAMES = {
-    "latin_female": "Alice Amanda Angela Anna Barbara Carla Carmen Caroline Charlotte Claudia Elena Elizabeth Emily Emma "
-    "Julia Katharina Laura Linda Lucia Maria Marie Mary Monika Patricia Sarah Sophie Susan Ursula",
-    "latin_male": "Alexander Andrew Anthony Antonio Carlos Christian Daniel David Francisco George Hans Henry James Jean "
-    "John Jose Juan Jürgen Klaus Louis Michael Miguel Paul Peter Pierre Robert Thomas William",
-    "cyrillic_female": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    "cyrillic_male": "Александр Алексей Андрей Дмитрий Иван Николай Павел Сергей",
+    "latin_female": (
+        "Abigail Ada Adriana Agnes Agnieszka Aisha Alejandra Alessandra Alexandra Alice Alicia Alina Alison Amanda "
+        "Amber Amelia Amelie Amina Amy Ana Anastasia Andrea Angela Angelika Anita Anja Anna Anne Anne-Marie Annette "
+        "Annika Antonia Ashley Astrid Aurélie Ayşe Barbara Beata Beatrice Beatriz Bethany Bianca Birgit Brenda Bridget "
+        "Brigitte Brittany Camila Camille Carla Carmen Carol Carolina Caroline Carolyn Catherine Cecilia Céline Chantal "
+        "Charlotte Cheryl Chiara Chloe Chloé Christina Christine Cindy Clara Claire Claudia Concepción Cornelia "
+        "Cristina Cynthia Daniela Danielle Deborah Debra Denise Diana Diane Dolores Donna Doris Dorothy Edith Eileen "
+        "Elaine Eleanor Elena Elisa Elisabeth Elizabeth Ella Ellen Elsa Emily Emma Erica Erika Esther Eva Evelyn Fatima "
+        "Fatma Federica Fiona Florence Frances Francesca Franziska Françoise Gabriela Gabriele Gabriella Gisela Giulia "
+        "Gloria Greta Guadalupe Hannah Heather Heidi Heike Helen Helena Helga Hélène Ingrid Inés Irene Isabel Isabella "
+        "Isabelle Jacqueline Jana Jane Janet Janice Jasmine Jeanne Jennifer Jessica Joan Joana Joanna Johanna Josephine "
+        "Joyce Juana Judith Judy Julia Juliana Julie Juliette Karen Karin Katarzyna Kate Katharina Katherine Kathleen "
+        "Kathryn Katja Kelly Kerstin Kimberly Kristen Kristina Larissa Laura Lauren Lea Leila Lena Leonie Leticia Linda "
+        "Lisa Lorena Louise Lucia Lucía Lucie Lucy Luisa Lydia Magdalena Małgorzata Manuela Margaret Margarita Maria "
+        "María Mariana Marie Marina Marion Marlene Marta Martha Martina Mary Mathilde Megan Melanie Melissa Mercedes "
+        "Michelle Mónica Monica Monika Monique Nadia Nancy Naomi Natalia Natalie Nathalie Nicole Nina Noemi Nora Olga "
+        "Olivia Pamela Patricia Paula Pauline Petra Pilar Priya Rachel Raquel Rebecca Regina Renate Rita Roberta Rocío "
+        "Rosa Rosemary Ruth Sabine Sabrina Samantha Sandra Sara Sarah Sharon Shirley Silke Silvia Simone Sofia Sofía "
+        "Sonia Sophia Sophie Stefanie Stephanie Susan Susanne Suzanne Sylvia Sylvie Tamara Tanja Tatiana Teresa Theresa "
+        "Tiffany Tina Ulrike Ursula Ute Valentina Valeria Valérie Vanessa Vera Verónica Veronica Véronique Vivian Wendy "
+        "Ximena Yolanda Yvonne Zoe Zofia"
+    ),
+    "latin_male": (
+        "Aaron Abdul Abdullah Adam Adrian Ahmed Alain Alan Albert Alberto Alejandro Alessandro Alex Alexander Alexandre "
+        "Alfred Alfredo Ali Álvaro Amir Anders André Andreas Andrés Andrew Andrzej Ángel Anthony Antoine Antonio "
+        "António Arjun Arthur Arturo Axel Benjamin Bernard Bernd Björn Bradley Brandon Brian Bruce Bruno Bryan Carl "
+        "Carlo Carlos Charles Christian Christoph Christophe Christopher Claude Clément Craig César Dale Damien Daniel "
+        "Darren David Dennis Derek Didier Diego Dieter Dirk Dmitri Dominik Donald Douglas Dylan Edgar Eduardo Edward "
+        "Edwin Emil Emilio Emmanuel Enrique Eric Erich Erik Ernst Ethan Étienne Eugene Evan Fabian Federico Felipe "
+        "Felix Ferdinand Fernando Florian Francesco Francis Francisco Franck François Frank Franz Fred Frédéric "
+        "Frederick Friedrich Gabriel Gareth Gary Geoffrey Georg George Georges Gerald Gerard Gérard Gerhard Gilbert "
+        "Giovanni Giuseppe Gonzalo Gordon Graham Greg Gregory Guido Guillaume Guillermo Gustav Gustavo Günter Günther "
+        "Hans Hans-Peter Harald Harold Harry Hassan Hector Héctor Heinrich Heinz Helmut Henri Henrik Henry Herbert "
+        "Hermann Horst Howard Hugo Hussein Ian Ibrahim Ignacio Igor Isaac Ivan Jack Jacob Jacques Jaime Jakob Jakub "
+        "James Jamie Jan Jason Javier Jean Jean-Pierre Jeffrey Jens Jeremy Jérôme Jerry Jesse Jesús Jim Joachim Joaquín "
+        "Joe Joel Johan Johann Johannes John Johnny Jonas Jonathan Jorge José Jose Josef Joseph Joshua João Juan Julian "
+        "Julien Jürgen Justin Jörg Kai Karl Karl-Heinz Keith Kenneth Kevin Klaus Krzysztof Kurt Kyle Lars Larry Laurent "
+        "Lawrence Leonard Leonardo Liam Lorenzo Louis Luca Lucas Luis Lukas Luke Maciej Malcolm Manfred Manuel Marc "
+        "Marcel Marcin Marco Marcos Marcus Mario Markus Martin Mateo Mathieu Matteo Matthew Matthias Maurice Max "
+        "Maximilian Mehmet Michael Michał Michel Miguel Mikael Mohamed Mohammad Mohammed Muhammad Mustafa Nathan Neil "
+        "Nicholas Nicolas Nicolás Niels Nigel Nikolai Noah Norbert Norman Olaf Oliver Olivier Omar Oscar Óscar Oskar "
+        "Otto Pablo Paolo Pascal Patrick Paul Paulo Pedro Peter Philip Philipp Philippe Phillip Pierre Piotr Rafael "
+        "Rahul Rainer Raj Ralf Ralph Ramón Raúl Raymond René Ricardo Richard Robert Roberto Rodrigo Roger Roland Rolf "
+        "Ronald Ruben Rubén Rudolf Russell Ryan Salvador Samuel Scott Sean Sebastian Sebastián Sergio Simon Stanley "
+        "Stefan Stéphane Stephen Steve Steven Stuart Sven Terry Theodore Thierry Thomas Thorsten Tim Timothy Tobias "
+        "Todd Tomás Tomasz Tony Torsten Travis Trevor Ulrich Uwe Vicente Victor Víctor Vincent Vincenzo Vladimir Walter "
+        "Wayne Werner Wilhelm William Wolfgang Xavier Yusuf Yves Zachary"
+    ),
+    "cyrillic_female": (
+        "Александра Алина Алла Анастасия Анна Валентина Валерия Вера Вероника Виктория Галина Дарья Евгения Екатерина "
+        "Елена Елизавета Ирина Кристина Ксения Лариса Лидия Любовь Людмила Маргарита Марина Мария Надежда Наталия "
+        "Наталья Нина Оксана Ольга Полина Раиса Светлана София Тамара Татьяна Юлия Яна"
+    ),
+    "cyrillic_male": (
+        "Александр Алексей Анатолий Андрей Антон Аркадий Артём Борис Вадим Валерий Василий Виктор Виталий Владимир "
+        "Вячеслав Геннадий Георгий Григорий Даниил Денис Дмитрий Евгений Егор Иван Игорь Илья Кирилл Константин Леонид "
+        "Максим Михаил Никита Николай Олег Павел Пётр Роман Семён Сергей Станислав Степан Фёдор Юрий Яков"
+    ),
 }
 #: Characters that may stand for each other.
 ALPHABETS = (
@@ -96,9 +149,13 @@ _PERSON = rf"{_NO_NAME}(?:(?:{_WORD}|\p{{Lu}}\.) ){{0,2}}{_SURNAME}"
 BEFORE_NAME = rf"(?:{_GREETING}|{_CLOSING})?(?:{_TITLE})?"
 NAME = rf"{_START}(?=\p{{Lu}})(?:" + "|".join((
     rf"{_GIVEN} (?:(?:\p{{Lu}}\.|{_GIVEN}) )?{_SURNAME}",
+    rf"{_TITLE}{_NO_NAME}(?:(?:\p{{Lu}}\.|{_GIVEN}) ){{0,2}}{_SURNAME}",
+    rf"{_GREETING}{_PERSON}(?=[ \t]*+(?:[,!:\r\n]|\z))",
+    rf"{_CLOSING}{_PERSON}(?=[ \t]*+(?:[,.<(\[\r\n]|\z))",
+    rf"{_NO_NAME}{_WORD} (?:\p{{Lu}}\. )?{_SURNAME}(?=,? ?[<(\[]?(?:mailto:)?[\p{{L}}\p{{N}}._%+-]++@)",
 )) + ")"
 #: All but names have a digit or an @ in their first word; looking for it first spares most words the rest.
-PERSONAL = rf"{_START}(?=[^\s\d@]*+[\d@])(?:{'|'.join((EMAIL, IP, PHONE, ACCOUNT, TOKEN))})|{NAME}"
+PERSONAL = rf"{_START}(?=[^\s\d@]*+[\d@])(?:{'|'.join((EMAIL, IP, IP6, PHONE, ACCOUNT, NATIONAL, TOKEN))})|{NAME}"
 #: Draws after which a surrogate that still collides is kept and reported as an error.
 MAX_DRAWS = 20
 

@@ -151,6 +151,24 @@ def test_surrogates_keep_format_identity_and_other_text(spark):
     assert numbers.select(surrogates.surrogate(F.col("ip"), "key").alias("s")).distinct().count() == 3000
 
 
+def test_names_in_context_and_national_formats_are_replaced(spark):
+    # Made up for the test: no real people, numbers or addresses.
+    hidden = {
+        "Kevin Smith called": "Kevin Smith", "by José García today": "José García", "ask Dr. Weber now": "Weber", "Dear Xochitl,\nhello": "Xochitl",
+        "Best regards,\nXochitl Quill": "Xochitl Quill", "From: Xochitl Quill <office@example.org>": "Xochitl Quill", "Patrick O'Brien left": "Patrick O'Brien",
+        "call 06 12 34 56 78 now": "06 12 34 56 78", "call 0171/2345678": "0171/2345678", "host 2001:db8::8a2e:370:7334 is up": "2001:db8::8a2e:370:7334",
+    }
+    kept = ["Hello World!", "on 01.02.2024 10:30", "Sunset Dr. The house", "std::vector at 12:30:45", "Dear Sir, thank you"]
+    got = [r.text for r in surrogates.replace_personal_data(documents(spark, [*hidden, *kept]), "key").orderBy("doc_id").collect()]
+    for text, (original, name) in zip(got, hidden.items(), strict=False):
+        before, after = original.split(name)
+        assert not any(word in text for word in name.split() if len(word) > 2), text
+        assert text.startswith(before.split("<")[0]) and text.endswith(after.split("office")[0][-5:] if "<" not in after else ".org>"), text
+    assert got[len(hidden):] == kept
+    names = [n for names in surrogates.GIVEN_NAMES.values() for n in names.split()]
+    assert len(names) == len(set(names))
+
+
 def test_a_surname_has_one_surrogate_however_many_collide(spark):
     # Made up for the test: so many short surnames that surrogates collide.
     surnames = [a + b + c for a in "BCDFGHKLMN" for b in "aeiou" for c in "aeiou"]
