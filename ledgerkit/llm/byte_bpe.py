@@ -37,8 +37,8 @@ PIECES = regex.compile(
 #: Coarser parts that no piece crosses: a word with the space before it, or white space.
 UNITS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: States and remembered words of a worker before it starts afresh.
-MAX_STATES = 150_000
-MAX_UNITS = 400_000
+MAX_STATES = 100_000
+MAX_UNITS = 300_000
 #: Ids decoded at a time.
 DECODE_BLOCK = 8_192
 
@@ -189,11 +189,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(path: str) -> Encoder:
     return Encoder(read_ranks(path))
 
 
+@lru_cache(maxsize=1)
+def _tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def decode_stream(blocks: Iterable[np.ndarray], tokens: dict[int, bytes]) -> Iterator[str]:
     """Text for each block of ids; a character cut by a block's end comes with the next one."""
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
@@ -202,35 +207,45 @@ def decode_stream(blocks: Iterable[np.ndarray], tokens: dict[int, bytes]) -> Ite
     yield decoder.decode(b"", final=True)
 
 
-def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def decode_packed(ids: bytes | None, tokens: dict[int, bytes]) -> str:
+    """The text of packed ids."""
+    values = np.frombuffer(ids or b"", dtype="<u4")
+    return "".join(decode_stream((values[i : i + DECODE_BLOCK] for i in range(0, len(values), DECODE_BLOCK)), tokens))
+
+
+def encode(
+    docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
     """``docs`` with its text column replaced by the token ids of the whole text.
 
     Ids are packed as little-endian unsigned 32-bit integers. A null text has
-    no ids, as an empty one. Every row is kept, repeated ones included; the
-    file at ``ranks_path`` must be readable wherever tasks run.
+    no ids, as an empty one. Every row is kept, repeated ones included, and an
+    earlier column called ``ids_col`` or ``decoded_col`` is replaced; the file
+    at ``ranks_path`` must be readable wherever tasks run. With
+    ``decoded_col``, the text that the ids decode to comes along from the same
+    task, so a round trip needs one Python worker and not two.
     """
 
     def compute(texts: list) -> dict:
         encoder = _encoder(ranks_path)
         gc.disable()  # the many states stay in use, so searching them for garbage takes long and finds none
         try:
-            return {ids_col: [encoder.encode(t or "") for t in texts]}
+            found = {ids_col: [encoder.encode(t or "") for t in texts]}
         finally:
             gc.enable()
+        if decoded_col:
+            found[decoded_col] = [decode_packed(ids, encoder.transducer.tokens) for ids in found[ids_col]]
+        return found
 
-    return with_text_columns(docs, text_col, f"`{ids_col}` binary", compute)
+    fields = f"`{ids_col}` binary" + (f", `{decoded_col}` string" if decoded_col else "")
+    return with_text_columns(docs, text_col, fields, compute)
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``encoded`` with the text of its packed ids added as ``text_col``; null ids give an empty text."""
 
     def compute(packed: list) -> dict:
-        tokens = _encoder(ranks_path).transducer.tokens
-        texts = []
-        for ids in packed:
-            values = np.frombuffer(ids or b"", dtype="<u4")
-            blocks = (values[i : i + DECODE_BLOCK] for i in range(0, len(values), DECODE_BLOCK))
-            texts.append("".join(decode_stream(blocks, tokens)))
-        return {ids_col: packed, text_col: texts}
+        tokens = _tokens(ranks_path)
+        return {ids_col: packed, text_col: [decode_packed(ids, tokens) for ids in packed]}
 
     return with_text_columns(encoded, ids_col, f"`{ids_col}` binary, `{text_col}` string", compute)

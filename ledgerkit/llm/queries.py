@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import byte_bpe, embedding_dups, mixing, page_text, quality, simhash, surrogates, toxicity
+from ledgerkit.llm import alignment, byte_bpe, embedding_dups, mixing, page_text, quality, simhash, surrogates, toxicity
 from ledgerkit.llm.labelled import held_out, training_sample
 from ledgerkit.llm.nearest import nearest
 from ledgerkit.llm.token_counts import token_counts
@@ -46,7 +46,7 @@ def document_byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return byte_bpe.decode(byte_bpe.encode(documents, ranks), ranks).select(
+    return byte_bpe.encode(documents, ranks, decoded_col="text").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -102,3 +102,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     sample = training_sample(documents, read_table(spark, tables_dir, "labels"), "toxic", TOXICITY_ROWS)
     found = toxicity.score(documents, toxicity.fit(sample))
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with its piece tokens."""
+    documents = read_table(spark, tables_dir, "documents")
+    found = alignment.align(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -44,10 +44,12 @@ def with_text_columns(df: DataFrame, text_col: str, fields: str, compute: Callab
     """``df`` with columns computed from a text column, whole texts at a time, in place of that column (or beside it).
 
     ``compute`` gets the texts of a batch (None for null) and returns the
-    columns named in ``fields``. All other columns pass through untouched.
+    columns named in ``fields``; they replace columns of the same names. All
+    other columns pass through untouched.
     """
     made = StructType.fromDDL(fields)
-    others = [c for c in df.columns if keep_text or c != text_col]
+    replaced = {c.lower() for c in made.names}
+    others = [c for c in df.columns if (keep_text or c != text_col) and c.lower() not in replaced]
     kinds = {f.name: to_arrow_type(f.dataType) for f in made}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,4 +59,5 @@ def with_text_columns(df: DataFrame, text_col: str, fields: str, compute: Callab
             yield pa.RecordBatch.from_arrays(arrays, names=[*others, *kinds])
             pa.default_memory_pool().release_unused()
 
-    return (df if keep_text else df.select(*others, text_col)).mapInArrow(run, StructType([df.schema[c] for c in others] + made.fields))
+    needed = dict.fromkeys([*others, text_col])
+    return df.select(*needed).mapInArrow(run, StructType([df.schema[c] for c in others] + made.fields))
