@@ -46,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as their packed token ids, with the text that these decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select(*docs.columns, "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
+    encoded = byte_bpe.encode(docs, ranks, decoded_col="text")
+    return encoded.select(*docs.columns, "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
 
 
 STAGES = [
