@@ -19,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ from ledgerkit.llm.stored import SLICE, stored
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words that a worker remembers before it starts afresh, and the bytes of new words multiplied at a time.
-MAX_UNITS = 200_000
+MAX_UNITS = 400_000
 MAX_BYTES = 500_000
 #: Pair counts looked up where documents are read: those of at least this share of all, so at most the inverse in number.
 MIN_SHARE = 2e-6
@@ -116,8 +117,10 @@ class Aligner:
         # Byte-level entries spell each byte as one printable character.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         spelled = {chr(x): x for x in plain} | {chr(256 + i): x for i, x in enumerate(x for x in range(256) if x not in set(plain))}
-        self.a_bytes = {i: bytes(map(spelled.get, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items() if all(map(spelled.__contains__, t))}
+        names = {i: t for t, i in self.a.get_vocab().items()}
+        self.a_bytes = [bytes(map(spelled.get, t)) if all(map(spelled.__contains__, t)) else b"" for t in map(names.get, range(max(names) + 1), repeat(""))]
         self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, x)), dtype=np.int64) for x in (self.a_bytes, self.b_bytes))
         self.space = self.b.piece_to_id(SPACE_MARK)
         # A unit is a word with the white space before it. It goes on after white space that some piece joins to what is before.
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b_bytes))]
@@ -138,17 +141,12 @@ class Aligner:
 
     def align(self, words: list[str]) -> Aligned:
         """Tokens, groups and linked ids of each word. Where a tokenizer doesn't give the word's bytes back, its text is None."""
-        ids = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)], self._b_ids(words)
+        ids = [[e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)], self._b_ids(words)]
         raw = [w.encode() for w in words]
-        tables = self.a_bytes.__getitem__, self.b_bytes.__getitem__
-        good = [all(b"".join(map(t, x[i])) == w for t, x in zip(tables, ids, strict=True)) for i, w in enumerate(raw)]
-        flat, lengths, word_of = [], [], []
-        for table, side in zip(tables, ids, strict=True):
-            kept = [x if ok else () for x, ok in zip(side, good, strict=True)]
-            joined = [i for x in kept for i in x]
-            flat.append(np.array(joined, dtype=np.int64))
-            lengths.append(np.fromiter((len(table(i)) for i in joined), dtype=np.int64, count=len(joined)))
-            word_of.append(np.repeat(np.arange(len(words)), [len(x) for x in kept]))
+        flat, lengths, word_of, good = self._flat(ids, raw)
+        if not all(good):
+            ids = [[x if ok else [] for x, ok in zip(side, good, strict=True)] for side in ids]
+            flat, lengths, word_of, _ = self._flat(ids, [w if ok else b"" for w, ok in zip(raw, good, strict=True)])
         a_group, b_group = groups_of(overlaps(*lengths))
         n_groups = int(a_group[-1]) + 1 if len(a_group) else 0
 
@@ -168,6 +166,22 @@ class Aligner:
         return Aligned(counts, self._spell(flat, (a_group, b_group), word_of, good), np.searchsorted(link_word, np.arange(n + 1)),
                        (link_row & 0xFFFFFFFF) << 32 | shared.columns, shared.values)
 
+    def _flat(self, ids: list[list[list[int]]], raw: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray], list[bool]]:
+        """Ids, byte lengths and words of all tokens of each side, and whether both sides give a word's bytes back."""
+        numbers, sizes = np.arange(len(raw)), np.fromiter(map(len, raw), dtype=np.int64, count=len(raw))
+        flat, lengths, word_of, whole = [], [], [], True
+        for side, table, length in zip(ids, (self.a_bytes, self.b_bytes), (self.a_lengths, self.b_lengths), strict=True):
+            every = list(chain.from_iterable(side))
+            flat.append(np.array(every, dtype=np.int64))
+            lengths.append(length[flat[-1]])
+            word_of.append(np.repeat(numbers, np.fromiter(map(len, side), dtype=np.int64, count=len(side))))
+            whole &= bool((np.bincount(word_of[-1], lengths[-1], len(raw)) == sizes).all())
+            whole = whole and b"".join(map(table.__getitem__, every)) == b"".join(raw)
+        if whole:
+            return flat, lengths, word_of, [True] * len(raw)
+        a, b = ([b"".join(map(t.__getitem__, x)) for x in side] for side, t in zip(ids, (self.a_bytes, self.b_bytes), strict=True))
+        return flat, lengths, word_of, [x == y == w for x, y, w in zip(a, b, raw, strict=True)]
+
     @staticmethod
     def _spell(ids: list[np.ndarray], groups: tuple[np.ndarray, np.ndarray], word_of: list[np.ndarray], good: list[bool]) -> list[str | None]:
         """The groups of each word as ``a1,a2|b1;a3|b2``."""
