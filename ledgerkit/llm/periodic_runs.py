@@ -159,7 +159,9 @@ def describe(text: str | None, runs: list[tuple[int, int, int]]) -> tuple:
     return len(runs), *best, hashlib.sha256(listed.encode()).hexdigest(), " ".join(kept)
 
 
-def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", collapsed_col: str = "collapsed") -> DataFrame:
+def periodic_runs(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", collapsed_col: str = "collapsed", digest: bool = False
+) -> DataFrame:
     """Every row of ``docs`` by id, with the periodic runs of its words and its text without their repetition.
 
     Returns ``id_col`` and
@@ -167,16 +169,18 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     * ``n_runs``; ``start, length, period, exponent_milli`` of the run with the most periods
       (then the first, then the shortest period), null without a run;
     * ``runs_sha256``: of ``start,length,period`` of all runs, a line each, by start and period;
-    * ``collapsed_col``: the words joined by one space, without those that only repeat a period of some run.
+    * ``collapsed_col``: the words joined by one space, without those that only repeat a period of some run;
+      with ``digest``, the SHA-256 of that text, so that texts without runs are never stored.
 
     Words lie between ASCII white space and are numbered from 0. Null, blank
     and short texts have no runs. Rows that share an id are texts of their own.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+    finish = (lambda text: hashlib.sha256(text.encode()).hexdigest()) if digest else str
     made = StructType.fromDDL("has_tiles boolean, offset long, middle int, low int, high int, words binary")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each row, with its text; then its tiles as rows of their own, without it."""
+        """The tiles of each text as rows without text, and each text: as it is if it has tiles, else in its final form."""
 
         def tiles(row: int) -> pa.RecordBatch:
             n, columns = len(waiting), list(zip(*waiting, strict=True))
@@ -186,7 +190,7 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
         names = ["id", "row", "text", *made.names]
         for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
-            with_tiles = []
+            with_tiles, kept = [], []
             for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 waiting, any_tile = [], False
                 for tile in _tiles(text):
@@ -198,9 +202,10 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 if waiting:
                     yield tiles(row)
                 with_tiles.append(any_tile)
+                kept.append(text if any_tile else finish(" ".join(WORD.findall(text or ""))))
             n = batch.num_rows
             rest = [pa.nulls(n, t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), batch.column("text"), pa.array(with_tiles), *rest], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), pa.array(kept, pa.string()), pa.array(with_tiles), *rest], names=names)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,7 +220,8 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             runs = [[(r["start"], r["length"], r["period"]) for r in rs or []] for rs in batch.column("runs").to_pylist()]
-            found = zip(*map(describe, batch.column("text").to_pylist(), runs), strict=True)
+            found = [(*x, finish(text)) for *x, text in map(describe, batch.column("text").to_pylist(), runs)]
+            found = list(zip(*found, strict=True)) or [[]] * 7
             kinds = [pa.int64()] * 5 + [pa.string()] * 2
             yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, k) for c, k in zip(found, kinds, strict=True))], names=["id", *digests.names])
 
@@ -236,7 +242,7 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     digests = StructType.fromDDL(f"n_runs long, start long, length long, period long, exponent_milli long, runs_sha256 string, `{collapsed_col}` string")
     kept = scanned.where("has_tiles is not null")
-    no_runs = F.lit(None).cast(listed.schema["runs"].dataType)
     joined = kept.where("has_tiles").select("id", "row", "text").join(listed, "row", "left").select("id", "text", "runs")
-    every = joined.union(kept.where("not has_tiles").select("id", "text", no_runs))
-    return every.mapInArrow(summarise, StructType([texts.schema["id"], *digests])).withColumnRenamed("id", id_col)
+    nothing = [F.lit(0).cast("long"), *[F.lit(None).cast("long")] * 4, F.lit(hashlib.sha256(b"").hexdigest()), F.col("text")]
+    without = kept.where("not has_tiles").select("id", *(c.alias(n) for c, n in zip(nothing, digests.names, strict=True)))
+    return joined.mapInArrow(summarise, StructType([texts.schema["id"], *digests])).union(without).withColumnRenamed("id", id_col)
