@@ -78,7 +78,7 @@ FACT_DDL = (
     "temp_at_dept decimal(5,2)"
 )
 
-FACT_COLUMNS = [part.strip().split(" ")[0] for part in FACT_DDL.split(",")]
+FACT_COLUMNS = [part.strip().split(" ")[0] for part in FACT_DDL.split(", ")]
 
 TICKET_KEY = "_ticket_key"
 
@@ -173,6 +173,13 @@ def clean_batch(raw: DataFrame) -> DataFrame:
     return _keep_first(raw, survivor_order()).select(*typed_columns())
 
 
+def clean_each_file(raw: DataFrame) -> DataFrame:
+    """One typed row for each ticket and landed file, with the file's ``batch_file`` and ``landed_at``."""
+    order = Window.partitionBy(TICKET_KEY, *FILE_COLUMNS).orderBy(*survivor_order())
+    keyed = raw.where(F.col("ticket_no").isNotNull()).where(_all_parse()).withColumn(TICKET_KEY, trim_spaces("ticket_no"))
+    return keyed.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).select(*typed_columns(), *FILE_COLUMNS)
+
+
 def fact_from_landed(raw: DataFrame) -> DataFrame:
     """The fact after upserting every landed file in ``(landed_at, batch_file)`` order.
 

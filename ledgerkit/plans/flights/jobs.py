@@ -53,6 +53,29 @@ def run_flights_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact(spark, tables_dir)
 
 
+def warehouse_with_history(spark: SparkSession, tables_dir: str) -> BookingWarehouse:
+    """The stored fact with its ticket history and route summary after every landed file."""
+    def load(root: str) -> None:
+        BookingWarehouse(spark, root, with_history=True).load(raw_bookings(spark, tables_dir))
+
+    return BookingWarehouse(spark, derived(spark, tables_dir, [RAW_TABLE], "bookings-history", load), with_history=True)
+
+
+def run_ticket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that a ticket had across the landed files, with its period of validity."""
+    return warehouse_with_history(spark, tables_dir).read_history()
+
+
+def run_route_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored monthly summary of every route."""
+    return warehouse_with_history(spark, tables_dir).read_routes()
+
+
+def run_landing_file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of the lines of every landed file."""
+    return warehouse(spark, tables_dir).read_ledger()
+
+
 def run_calendar_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored calendar, which grew with the landed files."""
     return warehouse(spark, tables_dir).read_calendar()

@@ -9,7 +9,7 @@ exact integer arithmetic, and every order states where NULLs go.
 
 from __future__ import annotations
 
-from ledgerkit.plans.flights.clean import RAW_COLUMNS
+from ledgerkit.plans.flights.clean import FACT_COLUMNS, RAW_COLUMNS
 
 _RAW_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in RAW_COLUMNS)
 
@@ -106,6 +106,49 @@ SELECT {_TYPED} FROM (
 ) WHERE rn = 1
 """
 
+# Every state of a ticket: its survivor in each file, where it differs from the one in the file before.
+TICKET_HISTORY = f"""
+WITH per_file AS (
+  SELECT {_TYPED}, batch_file, landed_at FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY {_t('ticket_no')}, landed_at, batch_file ORDER BY {_SURVIVOR}) AS rn
+    FROM flight_bookings_raw WHERE ticket_no IS NOT NULL
+  ) WHERE rn = 1
+), compared AS (
+  SELECT *, row_number() OVER w AS k,
+         struct_pack({{}}) IS DISTINCT FROM lag(struct_pack({{}})) OVER w AS differs
+  FROM per_file WINDOW w AS (PARTITION BY ticket_no ORDER BY landed_at, batch_file)
+)
+SELECT * EXCLUDE (landed_at, k, differs, batch_file),
+       CAST(row_number() OVER v AS INTEGER) AS version_no, batch_file, landed_at AS valid_from,
+       lead(landed_at) OVER v AS valid_to, lead(1) OVER v IS NULL AS is_current
+FROM compared WHERE k = 1 OR differs
+WINDOW v AS (PARTITION BY ticket_no ORDER BY landed_at, batch_file)
+""".replace("{}", ", ".join(f"{c} := {c}" for c in FACT_COLUMNS if c != "ticket_no"))
+
+ROUTE_MONTH_SUMMARY = f"""
+SELECT origin_airport, destination_airport, CAST(date_fk // 10000 AS INTEGER) AS travel_year,
+       CAST(date_fk // 100 % 100 AS INTEGER) AS travel_month, count(*) AS tickets,
+       CAST(sum(flight_cost) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(fuel_consumed_litre) AS DECIMAL(20,2)) AS fuel_litres, max(turbulence) AS max_turbulence
+FROM ({FACT}) GROUP BY ALL
+"""
+
+# Lines of each file: without a ticket, of tickets met for the first time or again, and repeats of these.
+LANDING_FILE_LEDGER = f"""
+WITH per_file AS (
+  SELECT batch_file, landed_at, {_t('ticket_no')} AS ticket, count(*) AS lines FROM flight_bookings_raw GROUP BY ALL
+), tickets AS (
+  SELECT *, row_number() OVER (PARTITION BY ticket ORDER BY landed_at, batch_file) AS nth FROM per_file
+)
+SELECT batch_file, landed_at, CAST(sum(lines) AS BIGINT) AS lines_read,
+       CAST(coalesce(sum(lines) FILTER (ticket IS NULL), 0) AS BIGINT) AS no_ticket_lines,
+       count(*) FILTER (ticket IS NOT NULL AND nth = 1) AS new_tickets,
+       count(*) FILTER (ticket IS NOT NULL AND nth > 1) AS replaced_tickets,
+       CAST(coalesce(sum(lines - 1) FILTER (ticket IS NOT NULL), 0) AS BIGINT) AS merged_lines
+FROM tickets GROUP BY ALL
+"""
+
 # Calendar bounds grown file by file in landing order from an empty start.
 _CAL_BOUNDS = """
 WITH RECURSIVE files AS (
@@ -302,8 +345,13 @@ FROM (
 }
 
 
+LOADS = {"ticket_history": TICKET_HISTORY, "route_month_summary": ROUTE_MONTH_SUMMARY, "landing_file_ledger": LANDING_FILE_LEDGER}
+
+
 def reference_sql(name: str) -> str:
     """Complete DuckDB SQL for one flight job or question, by its name."""
+    if name in LOADS:
+        return LOADS[name]
     if name == "flights_batch_clean":
         return FLIGHTS_BATCH_CLEAN
     if name == "flights_daily_load":
@@ -316,4 +364,4 @@ def reference_sql(name: str) -> str:
     return f"WITH fact AS ({FACT}), calendar AS ({CALENDAR_SYNC})\n{body}"
 
 
-NAMES = ["flights_batch_clean", "flights_daily_load", "calendar_sync", "calendar_backfill", *QUESTIONS]
+NAMES = ["flights_batch_clean", "flights_daily_load", "calendar_sync", "calendar_backfill", *LOADS, *QUESTIONS]

@@ -35,12 +35,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toString())
 
 
-def state(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
-    """What tells two states of a file or folder apart: its path, bytes, number of files and last change."""
+def state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, bytes and last change of every file under ``path``: any new, removed or rewritten file shows."""
     fs, p = _fs(spark, path)
-    whole = fs.getContentSummary(p)
-    changed = fs.getFileStatus(p).getModificationTime()
-    return qualify(spark, path), whole.getLength(), whole.getFileCount(), changed
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((str(f.getPath()), f.getLen(), f.getModificationTime()))
+    return sorted(found)
 
 
 def touch(spark: SparkSession, path: str) -> None:

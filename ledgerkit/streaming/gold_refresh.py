@@ -1,60 +1,31 @@
 """Keep silver and gold current as version-log appends arrive.
 
-State lives in tables, not in the streaming state store: silver keeps the
-latest version per key *with* its ``row_id``, so a new batch is merged by
-taking the highest ``row_id`` per key over (silver union batch). The merge
-is idempotent, so a batch replayed after a failure changes nothing. After
-each batch, gold is rebuilt from silver and published by version swap.
+State lives in tables, not in the streaming state store. Each batch of log
+rows is one update of :class:`ledgerkit.plans.admissions.maintained_gold.MaintainedGold`,
+which changes only the gold rows that the batch can change. A batch replayed
+after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerkit.operators.ranking import keep_first
-from ledgerkit.plans.admissions.clean import INSTITUTE_COLUMNS
-from ledgerkit.plans.admissions.replica import SILVER_APPLICANT_COLUMNS, gold_from_silver
+from ledgerkit.plans.admissions.maintained_gold import MaintainedGold
 from ledgerkit.sources.csv import ANY_FILE_AGE
-from ledgerkit.sources.tables import VersionedTable
-from pyspark.sql import functions as F
-
-KEYS = {"applicant": "applicant_id_sk", "institute": "institute_id_sk"}
-COLUMNS = {"applicant": SILVER_APPLICANT_COLUMNS, "institute": INSTITUTE_COLUMNS}
 
 
 class GoldRefresh:
     """Silver and gold kept current from streamed version-log appends."""
+
     def __init__(self, spark: SparkSession, warehouse: str):
         self.spark = spark
         self.warehouse = warehouse.rstrip("/")
-        self.silver = {
-            k: VersionedTable(spark, f"{self.warehouse}/silver_{k}", f"silver_{k}_versions") for k in KEYS
-        }
-        self.gold = VersionedTable(spark, f"{self.warehouse}/gold", "gold")
-
-    def silver_view(self, kind: str) -> DataFrame:
-        """Current silver rows without ``row_id``."""
-        return self.silver[kind].read().select(*COLUMNS[kind])
-
-    def merge(self, kind: str, batch: DataFrame) -> None:
-        """Advance one silver table by a batch of log rows."""
-        cols = COLUMNS[kind] + ["row_id"]
-        table = self.silver[kind]
-        seen = batch.select(*cols)
-        if table.current_version() is not None:
-            seen = table.read().select(*cols).unionByName(seen)
-        latest = keep_first(seen, [KEYS[kind]], [F.col("row_id").desc()])
-        table.publish(latest)
-
-    def publish_gold(self) -> None:
-        if all(t.current_version() is not None for t in self.silver.values()):
-            self.gold.publish(gold_from_silver(self.silver_view("applicant"), self.silver_view("institute")))
+        self.gold = MaintainedGold(spark, f"{self.warehouse}/gold")
 
     def apply(self, kind: str, batch: DataFrame) -> None:
-        if batch.isEmpty():
-            return
-        self.merge(kind, batch)
-        self.publish_gold()
+        """Take in one batch of ``applicant`` or ``institute`` log rows."""
+        if not batch.isEmpty():
+            self.gold.apply(**{f"{kind}s": batch})
 
     def run(self, kind: str, feed_dir: str, schema, files_per_batch: int | None = None) -> None:
         """Process every log file appended to ``feed_dir`` since the last run."""
