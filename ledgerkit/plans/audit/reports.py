@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerkit.functions import duration_seconds
 from ledgerkit.operators import profile
 from ledgerkit.operators.joins import estimated_bytes
+from ledgerkit.plans.audit.statistics import statistics_rows, take_statistics
 from ledgerkit.session import read_table
 
 # Every table a load produces, in load order.
@@ -227,9 +229,19 @@ def run_storage_footprint_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_sort_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of rows stored out of sort-key order, and statistics staleness."""
-    names = [t for t, _ in SORT_KEYS]
-    return sort_health(_tables(spark, tables_dir, names), SORT_KEYS)
+    """Share of rows stored out of sort-key order, and how stale the catalogue's row counts are.
+
+    Tables that the catalogue doesn't know yet get their first statistics here.
+    """
+    names, claimed = [t for t, _ in SORT_KEYS], {}
+    for name in names:
+        path = f"{tables_dir}/{name}.parquet"
+        table = f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+        if not spark.catalog.tableExists(table):
+            spark.catalog.createTable(table, path=path, source="parquet")
+            take_statistics(spark, table)
+        claimed[name] = statistics_rows(spark, table)
+    return sort_health(_tables(spark, tables_dir, names), SORT_KEYS, claimed)
 
 
 def run_load_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:

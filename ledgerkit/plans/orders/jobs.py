@@ -12,11 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.plans.orders import loading, tiering
+from ledgerkit.plans.orders.tiers import OrderTiers, monthly_history
 from ledgerkit.session import read_table, run_dir
 from ledgerkit.sources.tables import VersionedTable
 
 # Reporting date of the retention jobs; pinned so reruns are reproducible.
 TIER_DATE = dt.date(2024, 6, 15)
+# Days on which the full history had its old orders archived, the last one run twice.
+ARCHIVE_DATES = (dt.date(2023, 6, 15), TIER_DATE, TIER_DATE)
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +49,12 @@ def run_orders_shard_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the twenty gzip CSV shard groups; rows written per group."""
     root = run_dir(spark, "orders-shards")
     return loading.write_shards(orders(spark, tables_dir), f"{root}/shards")
+
+
+def run_orders_full_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly orders, customers and sellers over hot and archived orders, after three archive runs."""
+    tiers = OrderTiers(spark, run_dir(spark, "orders-history"))
+    tiers.load(orders(spark, tables_dir))
+    for day in ARCHIVE_DATES:
+        tiers.archive(day)
+    return monthly_history(tiers.read())

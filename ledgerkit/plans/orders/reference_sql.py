@@ -30,7 +30,16 @@ FROM shop_orders GROUP BY 1
 
 TABLE_COMPACTION = "SELECT order_id, customer_id, seller_id, order_date, payment_method FROM shop_orders"
 
+# Orders before 15 June 2022 are in the archive by then.
+ORDERS_FULL_HISTORY = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS order_rows,
+       count(*) FILTER (order_date < DATE '2022-06-15') AS archived_rows,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT seller_id) AS sellers
+FROM shop_orders GROUP BY 1
+"""
+
 REFERENCE = {
+    "orders_full_history": ORDERS_FULL_HISTORY,
     "tier_split_reconcile": TIER_SPLIT_RECONCILE,
     "orders_tier_by_age": ORDERS_TIER_BY_AGE,
     "orders_shard_write": ORDERS_SHARD_WRITE,

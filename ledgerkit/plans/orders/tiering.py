@@ -12,11 +12,12 @@ from __future__ import annotations
 import calendar as _cal
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.layout import FILE_BYTES, file_count
 from ledgerkit.operators.mutations import delete_where
+from ledgerkit.sources import fs
 from ledgerkit.sources.tables import VersionedTable
 
 ORDERS_DDL = "order_id bigint, customer_id bigint, seller_id bigint, order_date date, payment_method string"
@@ -66,17 +67,17 @@ def tier_by_age(orders: DataFrame, hot: VersionedTable, archive_dir: str, as_of:
     """Move rows older than ``months`` to ``archive_dir``; republish the rest as ``hot``.
 
     The cutoff is fixed once for the run. ``archive_dir`` must be a new
-    folder for this run. Raises before changing the hot table when the
-    exported count differs from the cold count. Returns one row:
-    total_rows, cold_rows, hot_rows (recounted after the move) and
-    null_date_rows among them.
+    folder for this run. Rows are counted as they are written. Raises before
+    changing the hot table when the archive and the rest don't add up to the
+    rows read. Returns one row: total_rows, cold_rows, hot_rows and
+    null_date_rows among these.
     """
     spark = orders.sparkSession
     cutoff = cutoff_date(as_of, months)
-    before = split_counts(orders, cutoff).first()
-    cold = orders.where(is_cold(cutoff))
+    rows, no_date = F.count(F.lit(1)).alias("rows"), F.count_if(F.col("order_date").isNull()).alias("no_date")
+    read, kept = Observation("read"), Observation("kept")
     (
-        with_month(cold)
+        with_month(orders.where(is_cold(cutoff)))
         .repartitionByRange("order_date", "order_id")
         .sortWithinPartitions("order_date")
         .write.mode("errorifexists")
@@ -84,17 +85,16 @@ def tier_by_age(orders: DataFrame, hot: VersionedTable, archive_dir: str, as_of:
         .parquet(archive_dir)
     )
     # With no cold rows the archive has no files to take a schema from.
-    archive = spark.read.schema(f"{ORDERS_DDL}, {MONTH_COLUMN} string").parquet(archive_dir)
-    exported = archive.count()
-    if exported != before["before_cutoff"]:
-        raise RuntimeError(f"archive holds {exported} rows, expected {before['before_cutoff']}; hot table kept")
-    hot.publish(delete_where(orders, cold_predicate(cutoff)).select(*ORDER_COLUMNS))
-    after = hot.read().agg(
-        F.count(F.lit(1)).alias("hot_rows"), F.count_if(F.col("order_date").isNull()).alias("null_date_rows")
-    ).first()
+    exported = spark.read.schema(f"{ORDERS_DDL}, {MONTH_COLUMN} string").parquet(archive_dir).count()
+    rest = delete_where(orders.observe(read, rows), cold_predicate(cutoff)).select(*ORDER_COLUMNS).observe(kept, rows, no_date)
+    version = hot.stage(rest)
+    total, left = read.get["rows"], kept.get["rows"]
+    if exported + left != total:
+        fs.remove_own(spark, hot.path_of(version))
+        raise RuntimeError(f"archive holds {exported} rows and {left} are left of {total}; hot table kept")
+    hot.commit(version)
     return spark.createDataFrame(
-        [(before["total_rows"], exported, after["hot_rows"], after["null_date_rows"])],
-        "total_rows bigint, cold_rows bigint, hot_rows bigint, null_date_rows bigint",
+        [(total, exported, left, kept.get["no_date"])], "total_rows bigint, cold_rows bigint, hot_rows bigint, null_date_rows bigint"
     )
 
 

@@ -93,10 +93,10 @@ class Change:
             for folder in self._written:
                 fs.remove_own(self.spark, f"{self.tables.root}/{folder}")
 
-    def replace(self, table: str, rows: DataFrame, parts: Sequence[int]) -> None:
+    def replace(self, table: str, rows: DataFrame, parts: Sequence[int] | None) -> None:
         """Give ``parts`` of a table new contents: the rows with their number in column ``part``.
 
-        A part without rows is empty from then on. Large parts are written by
+        A part without rows is empty from then on. None stands for all parts that ``rows`` has. Large parts are written by
         several tasks, small ones share a task.
         """
         folder = f"{table}/{self.version:06d}"
@@ -104,6 +104,8 @@ class Change:
         rows.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.tables.root}/{folder}")
         written = set(fs.list_names(self.spark, f"{self.tables.root}/{folder}"))
         held = self.state["tables"].setdefault(table, {})
+        if parts is None:
+            parts = [int(name.split("=")[1]) for name in written if name.startswith(f"{PART}=")]
         for p in parts:
             old = held.pop(str(p), None)
             if old:
