@@ -30,8 +30,8 @@ MAX_COUNTED = 500_000
 #: Longer words are never sent to every task.
 MAX_FREQUENT_CHARS = 64
 #: Separators that str.split() knows and Unicode's White_Space does not.
-_NOT_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+_NOT_SPACE = re.compile(r"[\x1c-\x1f]")
+_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def words(text: str) -> list[str]:
