@@ -381,6 +381,33 @@ def run_admissions_relayout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(app_name).select(*c.APPLICANT_COLUMNS)
 
 
+def run_admissions_layout_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of two questions on evenly spread and on key-distributed applicants, and how far they differ."""
+    from ledgerkit.operators.layout import even, file_count
+    from ledgerkit.operators.mutations import compare_many
+    from ledgerkit.plans.admissions.loading import relayout
+
+    root = run_dir(spark, "layout-compare")
+    applicants, institutes = clean_tables(spark, tables_dir)
+    spread = VersionedTable(spark, f"{root}/even")
+    spread.publish(even(applicants, file_count(applicants)))
+    keyed, _ = relayout(spark, applicants, institutes, f"layouts_{os.path.basename(root)[-12:]}", f"{root}/keyed")
+    answers, counts = {}, []
+    for name, ask in (("admission_roster", q.admission_roster), ("score_shortfall", q.score_shortfall)):
+        pair = []
+        for layout, table in (("even", spread.read()), ("keyed", spark.table(keyed))):
+            path = f"{root}/answers/{name}-{layout}"
+            ask(table, institutes).write.parquet(path)
+            pair.append(spark.read.parquet(path))
+        answers[name] = tuple(pair)
+        counts.append((name, pair[0].count(), pair[1].count()))
+    rows = spark.createDataFrame(counts, "name string, even_rows bigint, keyed_rows bigint")
+    return rows.join(compare_many(answers), "name").select(
+        F.col("name").alias("query_name"), "even_rows", "keyed_rows",
+        F.col("only_old").alias("only_even"), F.col("only_new").alias("only_keyed"),
+    )
+
+
 def run_version_log_row_ids(spark: SparkSession, tables_dir: str, start: int = 1) -> DataFrame:
     """Applicant rows in stored order with dense row ids from ``start``."""
     from ledgerkit.operators.row_ids import assign_row_id

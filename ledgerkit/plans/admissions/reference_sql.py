@@ -209,3 +209,12 @@ GOLD_VS_NORMALIZED_COMPARE = (
 
 JOBS["gold_vs_normalized_compare"] = GOLD_VS_NORMALIZED_COMPARE
 NAMES.append("gold_vs_normalized_compare")
+
+# Both layouts hold the same rows, so each question has its usual answer on either.
+JOBS["admissions_layout_compare"] = "\nUNION ALL\n".join(
+    f"""SELECT '{q}' AS query_name, count(*) AS even_rows, count(*) AS keyed_rows, 0 AS only_even, 0 AS only_keyed
+FROM ({_CLEAN_BINDING}
+{NORMALIZED[q]})"""
+    for q in ("admission_roster", "score_shortfall")
+)
+NAMES.append("admissions_layout_compare")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerkit.plans.flights import calendar as cal
 from ledgerkit.plans.flights import queries as q
 from ledgerkit.plans.flights.clean import clean_batch
+from ledgerkit.plans.flights.column_profiles import ColumnProfiles
 from ledgerkit.plans.flights.warehouse import BookingWarehouse
 from ledgerkit.session import read_table, run_dir
 from ledgerkit.sources.derived import derived
@@ -76,6 +77,13 @@ def run_landing_file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse(spark, tables_dir).read_ledger()
 
 
+def run_landing_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of every booking column by landing month, merged from the stored profiles of all landed files."""
+    folder = derived(spark, tables_dir, [RAW_TABLE], "column-profiles",
+                     lambda root: ColumnProfiles(spark, root).add(raw_bookings(spark, tables_dir)))
+    return ColumnProfiles(spark, folder).by_month()
+
+
 def run_calendar_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored calendar, which grew with the landed files."""
     return warehouse(spark, tables_dir).read_calendar()

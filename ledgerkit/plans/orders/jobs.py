@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerkit.plans.orders import loading, tiering
 from ledgerkit.plans.orders.tiers import OrderTiers, monthly_history
 from ledgerkit.session import read_table, run_dir
+from ledgerkit.sources.export import read_export, replace_export
 from ledgerkit.sources.tables import VersionedTable
 
 # Reporting date of the retention jobs; pinned so reruns are reproducible.
 TIER_DATE = dt.date(2024, 6, 15)
 # Days on which the full history had its old orders archived, the last one run twice.
 ARCHIVE_DATES = (dt.date(2023, 6, 15), TIER_DATE, TIER_DATE)
+# Days of the two exports, the second in place of the first.
+EXPORT_DATES = (TIER_DATE, dt.date(2023, 6, 15))
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +61,12 @@ def run_orders_full_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     for day in ARCHIVE_DATES:
         tiers.archive(day)
     return monthly_history(tiers.read())
+
+
+def run_orders_parquet_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export old orders twice to one place; the rows that the manifest leads to afterwards."""
+    root = run_dir(spark, "orders-export")
+    for day in EXPORT_DATES:
+        old = orders(spark, tables_dir).where(tiering.is_cold(tiering.cutoff_date(day)))
+        replace_export(old.select(*tiering.ORDER_COLUMNS), root)
+    return read_export(spark, root, tiering.ORDERS_DDL)

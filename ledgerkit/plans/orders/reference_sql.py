@@ -38,7 +38,13 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS
 FROM shop_orders GROUP BY 1
 """
 
+# What the export of 15 June 2023 holds; it replaced one of a later date.
+ORDERS_PARQUET_EXPORT = """
+SELECT order_id, customer_id, seller_id, order_date, payment_method FROM shop_orders WHERE order_date < DATE '2021-06-15'
+"""
+
 REFERENCE = {
+    "orders_parquet_export": ORDERS_PARQUET_EXPORT,
     "orders_full_history": ORDERS_FULL_HISTORY,
     "tier_split_reconcile": TIER_SPLIT_RECONCILE,
     "orders_tier_by_age": ORDERS_TIER_BY_AGE,

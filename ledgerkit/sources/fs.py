@@ -72,6 +72,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def put_in_place(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file to ``target`` in one step, in place of the file that has this name."""
+    fs, p = _fs(spark, source)
+    jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    how = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    how[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(fs.makeQualified(p), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(target)), how)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (e.g. a failed attempt)."""
     fs, p = _fs(spark, path)
