@@ -20,11 +20,13 @@ from ledgerkit.llm.components import connected_components
 from ledgerkit.llm.stored import stored
 from ledgerkit.llm.vectors import matrix, usable
 
-#: Vectors that the centres are fitted on, at most.
+#: Vectors that the centres are fitted on: this many, and more where there are many cells.
 FIT_VECTORS = 8_192
-#: Vectors in a cell to aim for, and centres at most.
+FIT_VECTORS_PER_CELL = 16
+#: Vectors in a cell to aim for. There are as many cells as that takes.
 CELL_VECTORS = 10_000
-MAX_CELLS = 512
+#: Cosines between vectors and centres held at a time.
+COSINES = 4_000_000
 #: Vectors on either side of a comparison.
 BLOCK = 2_048
 #: Borders are this much wider than needed, for rounding.
@@ -40,8 +42,9 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def fit_centres(vectors: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
     """Centres of a spherical k-means: unit vectors, each the direction of its members' sum."""
     centres = vectors[np.random.default_rng(5).permutation(len(vectors))[:cells]]
+    step = max(1, COSINES // len(centres))
     for _ in range(rounds):
-        nearest = (vectors @ centres.T).argmax(1)
+        nearest = np.concatenate([(vectors[i : i + step] @ centres.T).argmax(1) for i in range(0, len(vectors), step)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, vectors)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -54,8 +57,8 @@ def cells_of(vectors: np.ndarray, centres: np.ndarray, min_cosine: float) -> tup
     near = vectors @ centres.T
     own = near.argmax(1)
     reach = np.sqrt(max(0.0, 1 - min_cosine**2)) + SLACK
-    borders = np.linalg.norm(centres[:, None] - centres[None, :], axis=2)
-    return own, near.max(1, keepdims=True) - near <= reach * borders[own] + SLACK
+    borders = np.sqrt(np.maximum(0, 2 - 2 * centres[own] @ centres.T))
+    return own, near.max(1, keepdims=True) - near <= reach * borders + SLACK
 
 
 def forest(first: np.ndarray, second: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
@@ -81,32 +84,35 @@ def near_duplicates(
     Two vectors are linked when their labels are equal and not null and their
     cosine, in double precision, is at least ``min_cosine``. Vectors that are
     null, zero or hold null or non-finite components, and rows without an id,
-    have no links. Rows that repeat an id are vectors of their own under one name.
+    have no links. Rows that repeat an id are vectors of their own under one
+    name: each has its own links.
     """
     rows = rows.select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label")
     )
     linkable = F.col("id").isNotNull() & F.col("label").isNotNull() & usable(F.col("vector"))
-    # Equal vectors of a label are compared once.
-    distinct = stored(
-        rows.where(linkable).groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "distinct-vectors"
-    )
-    sample = distinct.orderBy(F.xxhash64("vector"), "node").limit(FIT_VECTORS).select("vector").toPandas()
-    n = distinct.count()
+    # Equal vectors of a label are compared once, under a number of their own.
+    once = rows.where(linkable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = stored(once.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
+    cells = max(1, distinct.count() // CELL_VECTORS)
+    fitted = max(FIT_VECTORS, FIT_VECTORS_PER_CELL * cells)
+    sample = distinct.orderBy(F.xxhash64("vector"), "id").limit(fitted).select("vector").toPandas()
     by_dims = sample.groupby(sample["vector"].str.len())["vector"]
-    centres = {d: fit_centres(unit(matrix(v)), min(MAX_CELLS, max(1, n // CELL_VECTORS))) for d, v in by_dims}
+    centres = {d: fit_centres(unit(matrix(v)), cells) for d, v in by_dims}
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for dims, same in batch.groupby(batch["vector"].str.len()):
                 known = centres.get(dims, np.eye(1, dims))
-                own, compared = cells_of(unit(matrix(same["vector"])), known, min_cosine)
-                at, cell = np.nonzero(compared)
-                yield same.iloc[at].assign(dims=dims, cell=cell, own=own[at] == cell)
+                step = max(1, COSINES // len(known))
+                for some in (same.iloc[i : i + step] for i in range(0, len(same), step)):
+                    own, compared = cells_of(unit(matrix(some["vector"])), known, min_cosine)
+                    at, cell = np.nonzero(compared)
+                    yield some.iloc[at].assign(dims=dims, cell=cell, own=own[at] == cell)
 
     label = distinct.schema["label"].dataType.simpleString()
     placed = stored(
-        distinct.mapInPandas(
+        distinct.drop("id").mapInPandas(
             assign, f"label {label}, vector array<double>, node long, copies long, dims int, cell int, own boolean"
         ),
         "vector-cells",
@@ -134,11 +140,10 @@ def near_duplicates(
         home.groupBy(*group).cogroup(there.groupBy(*group)).applyInPandas(compare, "a long, b long, links long"), "vector-links"
     )
     totals = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
-    roots = connected_components(found, "a", "b")
-    named = distinct.join(totals, "node").join(roots, "node", "left").select(
-        "label", "vector", "n_links", F.coalesce("root", "node").alias("root")
-    )
+    groups = distinct.join(connected_components(found, "a", "b"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = groups.groupBy("root").agg(F.min("id").alias("root_id"))
+    named = groups.join(smallest, "root").join(totals, "node").select("label", "vector", "n_links", "root_id")
     kept = rows.withColumn("label", F.when(linkable, F.col("label")))
     return kept.join(named, ["label", "vector"], "left").select(
-        "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "id").alias("component")
+        "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root_id", "id").alias("component")
     )

@@ -40,8 +40,6 @@ BEGINNINGS = (4, 5, 6, 7)
 #: A beginning becomes a voter with this many toxic texts, and this share of toxic texts among all that have it.
 MIN_TOXIC_TEXTS = 4
 MIN_PRECISION = 0.8
-MAX_VOTERS = 200
-MAX_FEATURES = 400
 #: Distinct words that a worker remembers.
 MAX_WORDS = 300_000
 _WORD = re.compile(r"\w+")
@@ -81,7 +79,7 @@ def learned_marks(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
     yes = {m: n for m, n in yes.items() if n >= MIN_TOXIC_TEXTS}
     no = Counter(m for t, y in zip(texts, toxic, strict=True) if not y for m in t if m in yes)
     good = [m for m, n in yes.items() if n / (n + no[m]) >= MIN_PRECISION]
-    return sorted(good, key=lambda m: (no[m] - yes[m], m))[:MAX_VOTERS]
+    return sorted(good, key=lambda m: (no[m] - yes[m], m))
 
 
 def table(texts: list[set[str]], names: list[str]) -> np.ndarray:
@@ -141,7 +139,7 @@ def fit(sample: pd.DataFrame) -> dict[str, float]:
     voters = sorted({*learned, *("=" + w for w in LEXICON), *PATTERNS})
     labels = posterior_labels(table(texts, voters), np.where(labels, 0.95, 0.05))
     # The classifier may use other marks than the voters, wherever they go with the posterior labels.
-    names = sorted({*learned_marks(texts, labels > 0.5), *("=" + w for w in LEXICON)})[:MAX_FEATURES]
+    names = sorted({*learned_marks(texts, labels > 0.5), *("=" + w for w in LEXICON)})
     weights = fit_linear(table(texts, names), labels)
     return {"": float(weights[-1])} | {n: float(w) for n, w in zip(names, weights, strict=False) if abs(w) > 1e-4}
 
