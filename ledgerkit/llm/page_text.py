@@ -15,6 +15,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Container, Iterator
+from enum import IntEnum
 from functools import lru_cache
 
 import pandas as pd
@@ -34,6 +35,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
+#: Words of a name, also where only a capital parts them.
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements within a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -45,8 +48,8 @@ REPEATED = frozenset("p li dt dd tr td th option".split())
 ARTICLE = frozenset(("article", "main"))
 #: Elements that hold a page's text whatever their names say.
 TEXT_HOLDERS = ARTICLE | {"html", "body"}
-#: Elements, and names in class, id or role, of parts that are no article text. A form or a named part is text all the
-#: same when it holds most of the page's text.
+#: Elements, and names in class, id or role, of parts that are no article text. A named part is text all the same when it
+#: holds most of the page's text, and a form when it holds all of it. Reader comments never are.
 BOILERPLATE_ELEMENTS = frozenset("head nav footer aside button menu dialog".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -54,6 +57,13 @@ BOILERPLATE_NAMES = frozenset(
     "pagination popup promo promotion related replies reply respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+READER_COMMENTS = frozenset("comment comments disqus replies".split())
+#: Words that may stand beside such a name, as in "related-posts" or "left-sidebar". With any other word it means
+#: something else: "related-work", "no-sidebar".
+NAME_PARTS = frozenset(
+    "area bar block body bottom box button buttons container content header inner item items left link links list "
+    "main outer page posts right section site slot thread title top unit wrap wrapper".split()
+)
 #: A class belongs to the template when it occurs on this share of a host's pages.
 MIN_SUPPORT = 0.2
 #: Text is the template's when it is the same on this share of a host's pages, and on this many.
@@ -65,28 +75,54 @@ NO_TEXT = (2**32, -1)
 MAX_DEPTH = 64
 
 
+def boilerplate_words(name: str) -> set[str]:
+    """The words of a class, id or role that mark boilerplate; none if the name has words of another meaning."""
+    words = {w.lower() for w in NAME_WORD.findall(name)}
+    return words & BOILERPLATE_NAMES if words <= BOILERPLATE_NAMES | NAME_PARTS else set()
+
+
+class Part(IntEnum):
+    """How sure it is that a part is boilerplate."""
+
+    NAMED = 1
+    FORM = 2
+    SURE = 3
+
+
 @lru_cache(maxsize=4096)
-def _element(name: str, attributes: str) -> tuple[str, bool]:
-    """Label of an element (its name, and first class), and whether its names are those of boilerplate."""
+def _element(name: str, attributes: str) -> tuple[str, Part | None]:
+    """Label of an element (its name, and first class), and whether it begins a part that may be boilerplate."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-    names = set(re.split(r"[^a-z0-9]+", " ".join([name, *found.values()]).lower()))
     first = (found.get("class", "").replace("\0", " ").split() or [""])[0]
-    return f"{name}.{first}" if first else name, name not in TEXT_HOLDERS and bool(names & BOILERPLATE_NAMES)
+    label = f"{name}.{first}" if first else name
+    words = set().union(*map(boilerplate_words, [name, *" ".join(found.values()).split()]))
+    if name in TEXT_HOLDERS or not (words or name in BOILERPLATE_ELEMENTS):
+        return label, None
+    if name in BOILERPLATE_ELEMENTS or words & READER_COMMENTS:
+        return label, Part.SURE
+    return label, Part.FORM if "form" in words else Part.NAMED
 
 
-def _boilerplate(parts: list[tuple[int, bool]], chars: Counter) -> list[bool]:
-    """Whether each of ``parts`` is boilerplate, from the part around it and whether its element alone says so.
+def _boilerplate(parts: list[tuple[int, Part]], chars: Counter) -> list[bool]:
+    """Whether each of ``parts`` is boilerplate, from the part around it and how sure its element makes it.
 
     ``chars`` has the length of the text in each part, without the parts inside it.
     """
-    total = Counter(chars)
-    for i in range(len(parts) - 1, 0, -1):
-        around, sure = parts[i]
-        if not sure:
-            total[around] += total[i]
+
+    def totals(left_out: set[int]) -> Counter:
+        total = Counter(chars)
+        for i in range(len(parts) - 1, 0, -1):
+            if i not in left_out:
+                total[parts[i][0]] += total[i]
+        return total
+
+    sure = {i for i, (_, kind) in enumerate(parts) if i and kind == Part.SURE}
+    total = totals(sure)
+    sure |= {i for i, (_, kind) in enumerate(parts) if i and kind == Part.FORM and total[i] < total[0]}
+    total = totals(sure)
     skip = [False]
-    for i, (around, sure) in enumerate(parts[1:], 1):
-        skip.append(skip[around] or sure or 2 * total[i] <= total[0])
+    for i, (around, kind) in enumerate(parts[1:], 1):
+        skip.append(skip[around] or i in sure or (kind == Part.NAMED and 2 * total[i] <= total[0]))
     return skip
 
 
@@ -98,7 +134,7 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
     """
     stack: list[tuple[str, str, int]] = [("", "", 0)]
     opened: Counter = Counter()
-    parts: list[tuple[int, bool]] = [(0, False)]
+    parts: list[tuple[int, Part]] = [(0, Part.NAMED)]
     chars: Counter = Counter()
     found: list[tuple[str, int, str]] = []
     text: list[str] = []
@@ -138,10 +174,11 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
             while opened["head"]:
                 close("head")
         _, place, part = stack[-1]
-        label, named = _element(name, tag[4] or "")
-        sure = name in BOILERPLATE_ELEMENTS or (name == "header" and not any(opened[n] for n in ARTICLE))
-        if sure or named:
-            parts.append((part, sure))
+        label, kind = _element(name, tag[4] or "")
+        if name == "header" and not any(opened[n] for n in ARTICLE):
+            kind = Part.SURE
+        if kind:
+            parts.append((part, kind))
             part = len(parts) - 1
         if len(stack) <= MAX_DEPTH:
             place = f"{place}/{label}" if place else label

@@ -214,6 +214,21 @@ def test_names_do_not_mark_what_holds_the_text(before, after):
     assert page_text.page_text(page, []) == "The text of the page."
 
 
+@pytest.mark.parametrize(("part", "kept"), [
+    ('<section class="related-work">{}</section>', True),
+    ('<div class="ad-hoc">{}</div>', True),
+    ('<div id="noticePeriod">{}</div>', True),
+    ('<ol class="comment-list">{}</ol>', False),
+    ('<div class="relatedPosts">{}</div>', False),
+    ("<form>{}</form>", False),
+])
+def test_a_part_is_left_out_by_what_its_whole_name_says(part, kept):
+    short = "<p>A short article of a few words.</p>"
+    inner = "<p>Words of the part.</p>" * (1 if "Posts" in part else 9)
+    found = page_text.page_text(f"<body><article>{short}{part.format(inner)}</article></body>", []).split("\n")
+    assert found[0] == "A short article of a few words." and (len(found) > 1) == kept
+
+
 def test_text_after_very_deep_nesting_stays_in_its_article():
     deep = "<div>" * 100 + "Deep" + "</div>" * 100
     page = f"<body><div><article><p>Before</p>{deep}<p>After</p></article></div><div><p>Outside</p></div></body>"
