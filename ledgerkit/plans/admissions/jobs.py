@@ -408,6 +408,19 @@ def run_admissions_layout_compare(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def run_admission_roster_colocated(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    """Roster of admitted applicants from tables laid out so that the join moves no data, with the hot institute spread out."""
+    from ledgerkit.operators.colocated import join_colocated, write_colocated
+    from ledgerkit.operators.layout import file_count
+
+    applicants, institutes = clean_tables(spark, tables_dir)
+    folder = run_dir(spark, "colocated-admissions")
+    keys = "institute_id_fk", "institute_id_sk"
+    names = write_colocated(applicants, keys[0], institutes, keys[1], max(buckets, file_count(applicants)),
+                            f"colocated_{folder[-12:]}", folder)
+    return q.admission_roster_gold(join_colocated(spark, names[0], keys[0], names[1], keys[1]))
+
+
 def run_version_log_row_ids(spark: SparkSession, tables_dir: str, start: int = 1) -> DataFrame:
     """Applicant rows in stored order with dense row ids from ``start``."""
     from ledgerkit.operators.row_ids import assign_row_id

@@ -218,3 +218,6 @@ FROM ({_CLEAN_BINDING}
     for q in ("admission_roster", "score_shortfall")
 )
 NAMES.append("admissions_layout_compare")
+
+JOBS["admission_roster_colocated"] = f"{_CLEAN_BINDING}\n{NORMALIZED['admission_roster']}"
+NAMES.append("admission_roster_colocated")
