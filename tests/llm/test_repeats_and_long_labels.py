@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from ledgerkit.llm import embedding_dups
 from ledgerkit.llm.labelled import MAX_TRAINING_CHARS, held_out, training_sample
 
@@ -36,3 +38,25 @@ def test_long_labelled_texts_train_from_beginning_to_end(spark):
     texts = sorted(training_sample(docs, labels, "toxic", 10)["text"], key=len)
     assert texts[:2] == ["", "short"] and len(texts[2]) == MAX_TRAINING_CHARS
     assert texts[2].startswith(long[:4_000]) and texts[2].endswith(long[-4_000:])
+
+
+def test_embeddings_are_stored_once_however_many_cells_they_are_compared_in(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dups, "CELL_VECTORS", 20)
+    monkeypatch.setattr(embedding_dups, "BLOCK", 16)
+    held = []
+
+    def stored(df, label):
+        table = keep(df, label)
+        if "nodes" in table.columns:
+            held.append(table.agg(F.sum(F.length("nodes") / 8)).first()[0])
+        elif "vector" in table.columns:
+            held.append(table.count())
+        return table
+
+    keep = embedding_dups.stored
+    monkeypatch.setattr(embedding_dups, "stored", stored)
+    points = np.random.default_rng(2).standard_normal((200, 16))
+    points[100:] = points[:100] * 3 + 0.01
+    found = embedding_dups.near_duplicates(spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], VECTORS))
+    assert {(r.id, r.n_links, r.component) for r in found.collect()} == {(i, 1, i % 100) for i in range(200)}
+    assert held and max(held) == 200
