@@ -1,10 +1,11 @@
 """Byte-level BPE with a finite-state transducer, and streaming decoding.
 
-The merge ranks are compiled into a transducer that reads bytes and writes
-token ids. It is built lazily: a state, once met, is kept with its moves. A
-state holds every token that may still be growing, each with the ids that
-would precede it; ids on which all of them agree are final and are written at
-once, so the lookahead never exceeds the longest token.
+The merge ranks are compiled into a transducer that reads bytes and writes,
+after each, the tokens that end there. Its states are the beginnings of
+tokens, so their number is bounded by the ranks and not by the texts; each is
+made when first met. Of the tokens written at a byte, exactly one ends a valid
+tokenisation of the bytes so far. Read back from the last byte, these give the
+ids.
 
 Why this equals merging by rank: the ids of a text's prefix are a prefix of
 some valid tokenisation, and a sequence of ids is valid exactly when every two
@@ -16,7 +17,6 @@ from __future__ import annotations
 
 import base64
 import codecs
-import gc
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
@@ -36,29 +36,41 @@ PIECES = regex.compile(
 )
 #: Coarser parts that no piece crosses: a word with the space before it, or white space.
 UNITS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: States and remembered words of a worker before it starts afresh.
-MAX_STATES = 100_000
+#: Pairs of neighbours and words that a worker remembers before it forgets old ones.
+MAX_PAIRS = 1_000_000
 MAX_UNITS = 300_000
 #: Ids decoded at a time.
 DECODE_BLOCK = 8_192
 
 NEVER = 1 << 62
 _BYTES = [bytes((i,)) for i in range(256)]
-#: Tokens that may still be growing: the ids before each, the last of these, and its bytes so far.
-Growing = tuple[tuple[tuple[int, ...], int, bytes], ...]
+
+
+class Follows(dict):
+    """Whether a token can follow another, by the other's rank; found when first asked for."""
+
+    __slots__ = ("token", "find")
+
+    def __init__(self, token: int, find: Callable[[int, int], bool]):
+        self.token, self.find = token, find
+
+    def __missing__(self, last: int) -> bool:
+        valid = self.find(last, self.token)
+        self[last] = valid
+        return valid
 
 
 class State(dict):
-    """Moves by byte to the next state and the ids that are final by then; found when first asked for."""
+    """Moves by byte to the next state, found when first asked for, and the tokens that end here, longest first."""
 
-    __slots__ = ("growing", "find")
+    __slots__ = ("begun", "ended", "find")
 
-    def __init__(self, growing: Growing, find: Callable[[State, int], tuple[State, tuple[int, ...]]]):
-        self.growing, self.find = growing, find
+    def __init__(self, begun: bytes, ended: list[tuple[int, int, Follows]], find: Callable[[State, int], State]):
+        self.begun, self.ended, self.find = begun, ended, find
 
-    def __missing__(self, byte: int) -> tuple[State, tuple[int, ...]]:
-        move = self[byte] = self.find(self, byte)
-        return move
+    def __missing__(self, byte: int) -> State:
+        to = self[byte] = self.find(self, byte)
+        return to
 
 
 class Transducer:
@@ -67,20 +79,13 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        # Every beginning of a token: its own rank, if it is a token, and whether a longer token begins with it.
-        longer = {token[:i] for token in ranks for i in range(1, len(token))}
-        self._begun = {text: (ranks.get(text), text in longer) for text in longer | ranks.keys()}
+        self._begun = {token[:i] for token in ranks for i in range(len(token) + 1)}
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._edges: tuple[dict[int, list[tuple[bytes, int]]], ...] = ({}, {})
-        self._pairs: dict[tuple[int, int], bool] = {}
-        self._restart()
-
-    def _restart(self) -> None:
-        for state in getattr(self, "_states", {}).values():
-            state.clear()  # states refer to each other, so they would outlive their use
-        growing: Growing = (((), -1, b""),)
-        self._start = State(growing, self._move)
-        self._states = {growing: self._start}
+        self._follows: dict[int, Follows] = {}
+        self._pairs = 0
+        self._states: dict[bytes, State] = {}
+        self._start = self._state(b"")
 
     def _parts(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a single byte."""
@@ -115,46 +120,49 @@ class Transducer:
 
     def _valid(self, last: int, token: int) -> bool:
         """Whether ``token`` can be built by merges and follow ``last`` (negative: nothing)."""
-        if (known := self._pairs.get((last, token))) is None:
-            built = len(self.tokens[token]) == 1 or self._parts(token) is not None
-            known = self._pairs[last, token] = built and (last < 0 or self._apart(last, token))
-        return known
-
-    def _move(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """The state after ``byte``, and the ids that are final by then."""
-        next_byte, begun, growing, ended = _BYTES[byte], self._begun, [], None
-        for ids, last, token in state.growing:
-            if (found := begun.get(token + next_byte)) is None:
-                continue
-            rank, grows = found
-            if ended is None and rank is not None and self._valid(last, rank):
-                ended = ((*ids, rank), rank, b"")
-            if grows:
-                growing.append((ids, last, token + next_byte))
-        growing.append(ended)
-        # Final are the ids that all agree on; the oldest entry has the fewest.
-        first = growing[0][0]
-        n = len(first)
-        for ids, _, _ in growing:
-            while n and ids[:n] != first[:n]:
-                n -= 1
-        after = tuple((ids[n:], last, token) for ids, last, token in growing) if n else tuple(growing)
-        if (to := self._states.get(after)) is None:
-            to = self._states[after] = State(after, self._move)
-        return to, first[:n]
+        if self._pairs >= MAX_PAIRS:
+            self._pairs = 0
+            for known in self._follows.values():
+                known.clear()
+        self._pairs += 1
+        built = len(self.tokens[token]) == 1 or self._parts(token) is not None
+        return built and (last < 0 or self._apart(last, token))
+
+    def _state(self, begun: bytes) -> State:
+        """The state in which ``begun`` is the longest beginning of a token that the bytes so far end with."""
+        if (state := self._states.get(begun)) is None:
+            ended = []
+            for i in range(len(begun)):
+                if (rank := self.ranks.get(begun[i:])) is not None:
+                    follows = self._follows.setdefault(rank, Follows(rank, self._valid))
+                    ended.append((len(begun) - i, rank, follows))
+            state = self._states[begun] = State(begun, ended, self._move)
+        return state
+
+    def _move(self, state: State, byte: int) -> State:
+        """The state after ``byte``."""
+        begun = state.begun + _BYTES[byte]
+        while begun not in self._begun:
+            begun = begun[1:]
+        return self._state(begun)
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is a token stays whole."""
         if (whole := self.ranks.get(piece)) is not None:
             return [whole]
-        if len(self._states) > MAX_STATES:
-            self._restart()
-        at, ids = self._start, []
-        for byte in piece:
-            at, final = at[byte]
-            if final:
-                ids += final
-        return ids + list(at.growing[-1][0])
+        at, lasts = self._start, [-1]  # the last token of the first n bytes, for each n
+        for end, byte in enumerate(piece, 1):
+            at = at[byte]
+            for size, rank, follows in at.ended:
+                if follows[lasts[end - size]]:
+                    lasts.append(rank)
+                    break
+        ids, end, tokens = [], len(piece), self.tokens
+        while end:
+            ids.append(lasts[end])
+            end -= len(tokens[lasts[end]])
+        ids.reverse()
+        return ids
 
 
 class Encoder(dict):
@@ -228,11 +236,7 @@ def encode(
 
     def compute(texts: list) -> dict:
         encoder = _encoder(ranks_path)
-        gc.disable()  # the many states stay in use, so searching them for garbage takes long and finds none
-        try:
-            found = {ids_col: [encoder.encode(t or "") for t in texts]}
-        finally:
-            gc.enable()
+        found = {ids_col: [encoder.encode(t or "") for t in texts]}
         if decoded_col:
             found[decoded_col] = [decode_packed(ids, encoder.transducer.tokens) for ids in found[ids_col]]
         return found

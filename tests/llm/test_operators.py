@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections import Counter
 
@@ -56,6 +57,16 @@ def test_byte_bpe_equals_merging_by_rank_and_round_trips(spark):
     assert "".join(byte_bpe.decode_stream((ids[i : i + 1] for i in range(len(ids))), {v: k for k, v in ranks.items()})) == "🙂é"
 
 
+def test_byte_bpe_states_are_bounded_by_the_ranks_and_not_by_the_texts(monkeypatch):
+    ranks = {token: i for i, token in enumerate([b"a", b"b", b"c", b"ab", b"bc", b"abc", b"ca", b"abab"])}
+    merging = tiktoken.Encoding("small", pat_str=r"\w+", mergeable_ranks=ranks, special_tokens={})
+    monkeypatch.setattr(byte_bpe, "MAX_PAIRS", 5)
+    transducer = byte_bpe.Transducer(ranks)
+    for word in map("".join, itertools.product("abc", repeat=7)):
+        assert transducer.encode(word.encode()) == merging.encode_ordinary(word)
+    assert len(transducer._states) <= len({token[:i] for token in ranks for i in range(len(token) + 1)})
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     base = " ".join(f"w{i}" for i in range(400))
     texts = [*ODD, *(base.replace(f"w{i} ", f"v{i} ") for i in range(40)), "another text altogether with some words"]
