@@ -27,6 +27,10 @@ MONTH_COLUMN = "order_month"
 # Months of history kept in the hot table.
 RETENTION_MONTHS = 24
 
+# Rows of a compacted file. One task sorts them all, and orders pack so well
+# that a file's size says little about the memory this takes.
+FILE_ROWS = 8_000_000
+
 
 def cutoff_date(as_of: dt.date, months: int = RETENTION_MONTHS) -> dt.date:
     """``as_of`` minus ``months`` calendar months, the day clamped to month end."""
@@ -114,13 +118,14 @@ def scan_archive(spark: SparkSession, archive_dir: str, from_date: dt.date, to_d
 
 
 def compact(df: DataFrame, target: VersionedTable, target_file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Rewrite ``df`` into files near ``target_file_bytes``, each sorted by order date.
+    """Rewrite ``df`` into files near ``target_file_bytes`` or ``FILE_ROWS`` rows, whichever is less, each sorted by order date.
 
     Rows are range-partitioned on (order_date, order_id), so a date holding
     many rows is still split across files. The rewrite is published as a new
     version of ``target``; rows are unchanged. Returns the published table.
     """
-    laid_out = df.repartitionByRange(file_count(df, target_file_bytes), F.col("order_date").asc_nulls_last(), "order_id").sortWithinPartitions(
+    files = max(file_count(df, target_file_bytes), -(-df.count() // FILE_ROWS))
+    laid_out = df.repartitionByRange(files, F.col("order_date").asc_nulls_last(), "order_id").sortWithinPartitions(
         "order_date", "order_id"
     )
     target.publish(laid_out)

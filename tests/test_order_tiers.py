@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerkit.plans.orders import jobs, tiers
+from ledgerkit.plans.orders import jobs, tiering, tiers
 from ledgerkit.plans.orders.reference_sql import ORDERS_FULL_HISTORY
 from ledgerkit.plans.orders.tiering import ORDERS_DDL
+from ledgerkit.sources.tables import VersionedTable
 from tests.compare import assert_same_bag
 
 
@@ -41,3 +43,12 @@ def test_rows_that_do_not_add_up_stop_the_move(spark, scratch_dir, monkeypatch):
     with pytest.raises(RuntimeError, match="nothing was changed"):
         store.archive(dt.date(2024, 6, 15))
     assert store.read().count() == 6 and not store.tables.folders("archive")
+
+
+def test_compacted_files_hold_no_more_rows_than_a_task_can_sort(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(tiering, "FILE_ROWS", 1_000)
+    rows = spark.range(8_000).selectExpr("id order_id", "id % 7 customer_id", "1L seller_id", "date '2024-01-01' + int(id * 31 % 90) order_date", "'card' payment_method")
+    compacted = tiering.compact(rows, VersionedTable(spark, f"{scratch_dir}/compacted"))
+    sizes = [r["count"] for r in compacted.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2_000
+    assert sorted(compacted.collect()) == sorted(rows.collect())
